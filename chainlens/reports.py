@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainlens.operators import ledger as G
 from chainlens.operators import logs as L
+from chainlens.operators import metrics as M
+from chainlens.operators import polls as P
 from chainlens.operators import sales as S
 from chainlens.session import configure
 from chainlens.sources import tables as T
@@ -105,3 +108,145 @@ def product_hour_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def overpaid_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return S.overpaid_purchases(_purchases(spark, folder), T.read_products(spark, folder))
+
+
+# ---- store accounting -----------------------------------------------------
+
+
+def _calls(spark: SparkSession, folder: str):
+    configure(spark)
+    return T.read_calls(spark, folder), T.read_products(spark, folder)
+
+
+def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return G.validate_orders(*_calls(spark, folder))
+
+
+def settle_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return G.settle_orders(*_calls(spark, folder))
+
+
+def running_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return G.running_totals(*_calls(spark, folder))
+
+
+def balance_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return G.balance_ledger(*_calls(spark, folder))
+
+
+def store_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return G.store_totals(*_calls(spark, folder))
+
+
+def ledger_identity_check(spark: SparkSession, folder: str) -> DataFrame:
+    return G.ledger_identity_check(*_calls(spark, folder))
+
+
+def refunds_by_buyer(spark: SparkSession, folder: str) -> DataFrame:
+    return G.refunds_by_buyer(*_calls(spark, folder))
+
+
+def rejections_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    calls, products = _calls(spark, folder)
+    return G.rejections_by_day(calls, products, L.block_headers(T.read_blocks(spark, folder)))
+
+
+def withdrawal_history(spark: SparkSession, folder: str) -> DataFrame:
+    return G.withdrawal_history(*_calls(spark, folder))
+
+
+def reconcile_calls_logs(spark: SparkSession, folder: str) -> DataFrame:
+    calls, products = _calls(spark, folder)
+    return G.reconcile_calls_logs(calls, products, _purchases(spark, folder))
+
+
+# ---- indexer polls --------------------------------------------------------
+
+
+def _polls(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return T.read_polls(spark, folder)
+
+
+def poll_counters(spark: SparkSession, folder: str) -> DataFrame:
+    return P.poll_counters(_polls(spark, folder))
+
+
+def poll_gauges(spark: SparkSession, folder: str) -> DataFrame:
+    return P.poll_gauges(_polls(spark, folder))
+
+
+def duration_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return P.duration_histograms(_polls(spark, folder))
+
+
+def indexer_restarts(spark: SparkSession, folder: str) -> DataFrame:
+    return P.indexer_restarts(_polls(spark, folder))
+
+
+def indexer_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    return P.indexer_downtime(_polls(spark, folder))
+
+
+def catch_up_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return P.catch_up_durations(_polls(spark, folder))
+
+
+def poll_throughput_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return P.poll_throughput_hourly(_polls(spark, folder))
+
+
+def poll_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return P.poll_latency_quantiles(_polls(spark, folder))
+
+
+def approx_fetch_p95(spark: SparkSession, folder: str) -> DataFrame:
+    return P.approx_fetch_p95(_polls(spark, folder))
+
+
+# ---- metric samples -------------------------------------------------------
+
+
+def _samples(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return T.read_samples(spark, folder)
+
+
+def relabel_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return T.relabel_samples(_samples(spark, folder))
+
+
+def events_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return M.events_per_minute(_samples(spark, folder))
+
+
+def latency_p95(spark: SparkSession, folder: str) -> DataFrame:
+    return M.latency_p95(_samples(spark, folder))
+
+
+def latest_panel_values(spark: SparkSession, folder: str) -> DataFrame:
+    return M.latest_panel_values(_samples(spark, folder))
+
+
+def lag_status(spark: SparkSession, folder: str) -> DataFrame:
+    return M.lag_status(_samples(spark, folder))
+
+
+def block_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return M.block_progress(_samples(spark, folder))
+
+
+def scrape_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return M.scrape_gaps(_samples(spark, folder))
+
+
+def counter_resets(spark: SparkSession, folder: str) -> DataFrame:
+    return M.counter_resets(_samples(spark, folder))
+
+
+def samples_rollup_1m(spark: SparkSession, folder: str) -> DataFrame:
+    return M.samples_rollup_1m(_samples(spark, folder))
+
+
+def histogram_bucket_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return M.histogram_bucket_violations(_samples(spark, folder))
