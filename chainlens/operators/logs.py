@@ -147,6 +147,16 @@ def decode_purchases(
     """
     classified = classify_store_logs(store_logs(logs, from_block, to_block), blocks)
     ok = classified.where(F.col("reason").isNull())
+    return purchases_from_decoded(ok, indexed_at, with_ids, id_start)
+
+
+def purchases_from_decoded(
+    ok: DataFrame,
+    indexed_at: Column | None = None,
+    with_ids: bool = True,
+    id_start: int | Column = 0,
+) -> DataFrame:
+    """Shape decodable, decoded log rows into the purchases table (one row per key)."""
     payload = ["buyer_lower", "product_id", "price_wei", "quantity", "event_timestamp"]
     kept = _first_copy(ok, payload)
     eip55 = checksum_udf()

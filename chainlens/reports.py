@@ -250,3 +250,48 @@ def samples_rollup_1m(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram_bucket_violations(spark: SparkSession, folder: str) -> DataFrame:
     return M.histogram_bucket_violations(_samples(spark, folder))
+
+
+# ---- ingestion jobs -------------------------------------------------------
+
+
+def _store(spark: SparkSession, job: str):
+    from chainlens.plans.store import TableStore
+    from chainlens.session import new_run_dir
+
+    return TableStore(spark, new_run_dir(spark, job))
+
+
+def resume_block(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.plans import ingest as I
+
+    configure(spark)
+    return I.resume_block(L.raw_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder)))
+
+
+def ingest_logs_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the whole archive into fresh tables under the shared checkpoint folder."""
+    from chainlens.plans import ingest as I
+
+    configure(spark)
+    store = _store(spark, "ingest")
+    return I.ingest_logs_batch(spark, T.read_logs(spark, folder), T.read_blocks(spark, folder), store)
+
+
+def backfill_block_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.plans import ingest as I
+
+    configure(spark)
+    store = _store(spark, "backfill")
+    return I.backfill_block_ranges(spark, T.read_logs(spark, folder), T.read_blocks(spark, folder), store)
+
+
+def rebuild_purchases_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Store raw_logs from the archive, then re-derive purchases from them alone."""
+    from chainlens.plans import ingest as I
+
+    configure(spark)
+    store = _store(spark, "rebuild")
+    raw = L.raw_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder))
+    store.replace(I.RAW_LOGS, raw, sort_by=["block_number"])
+    return I.rebuild_purchases_from_raw(spark, store)
