@@ -295,3 +295,64 @@ def rebuild_purchases_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     raw = L.raw_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder))
     store.replace(I.RAW_LOGS, raw, sort_by=["block_number"])
     return I.rebuild_purchases_from_raw(spark, store)
+
+
+# ---- streaming jobs -------------------------------------------------------
+
+
+def _stream_setup(spark: SparkSession, job: str):
+    from chainlens.session import new_run_dir
+    from chainlens.plans.store import TableStore
+
+    configure(spark)
+    root = new_run_dir(spark, job)
+    return TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+
+
+def ingest_logs_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log archive through the ingestion sink; returns the stored purchases."""
+    from chainlens.plans import ingest as I
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "ingest-stream")
+    live.ingest_logs_stream(spark, read_stream(spark, folder, "logs"), T.read_blocks(spark, folder), store, checkpoint)
+    return I.read_purchases(store)
+
+
+def live_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "live-daily-sales")
+    return live.live_daily_sales(
+        spark, read_stream(spark, folder, "logs"), T.read_blocks(spark, folder), store, checkpoint
+    )
+
+
+def live_buyer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "live-buyer-activity")
+    return live.live_buyer_activity(
+        spark, read_stream(spark, folder, "logs"), T.read_blocks(spark, folder), store, checkpoint
+    )
+
+
+def live_store_balance(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "live-store-balance")
+    return live.live_store_balance(
+        spark, read_stream(spark, folder, "calls"), T.read_products(spark, folder), store, checkpoint
+    )
+
+
+def lag_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "lag-alerts")
+    return live.lag_alerts_stream(spark, read_stream(spark, folder, "samples"), store, checkpoint)
