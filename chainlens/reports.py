@@ -356,3 +356,153 @@ def lag_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     store, checkpoint = _stream_setup(spark, "lag-alerts")
     return live.lag_alerts_stream(spark, read_stream(spark, folder, "samples"), store, checkpoint)
+
+
+# ---- data quality ---------------------------------------------------------
+
+
+def duplicate_log_report(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import quality as Q
+
+    configure(spark)
+    return Q.duplicate_log_report(T.read_logs(spark, folder))
+
+
+def reorg_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import quality as Q
+
+    configure(spark)
+    return Q.reorg_candidates(T.read_logs(spark, folder))
+
+
+def missing_block_headers(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import quality as Q
+
+    configure(spark)
+    return Q.missing_block_headers(
+        T.read_logs(spark, folder), T.read_calls(spark, folder), T.read_blocks(spark, folder)
+    )
+
+
+def event_time_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import quality as Q
+
+    return Q.event_time_mismatch(_purchases(spark, folder), T.read_blocks(spark, folder))
+
+
+def foreign_logs_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import quality as Q
+
+    configure(spark)
+    return Q.foreign_logs_summary(T.read_logs(spark, folder))
+
+
+# ---- approximate aggregates -----------------------------------------------
+
+
+def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import approx as A
+
+    return A.approx_daily_buyers(_purchases(spark, folder))
+
+
+def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import approx as A
+
+    return A.approx_spend_quantiles(_purchases(spark, folder))
+
+
+def heavy_hitter_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import approx as A
+
+    return A.heavy_hitter_buyers(_purchases(spark, folder))
+
+
+# ---- forecasts, anomalies, segments ---------------------------------------
+
+
+def hourly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import insights as N
+
+    return N.hourly_revenue_forecast(_purchases(spark, folder))
+
+
+def fetch_latency_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import insights as N
+
+    return N.fetch_latency_anomalies(_polls(spark, folder))
+
+
+def buyer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators import insights as N
+
+    return N.buyer_segments(_purchases(spark, folder))
+
+
+# ---- maintenance jobs -----------------------------------------------------
+
+
+def export_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Export decoded purchases by sale date into a fresh folder under the shared folder."""
+    from chainlens.plans import exports as E
+    from chainlens.session import new_run_dir
+
+    purchases = _purchases(spark, folder, with_ids=True)
+    return E.export_daily_partitions(purchases, f"{new_run_dir(spark, 'export')}/purchases_by_day")
+
+
+def upsert_buyer_summary(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Merge decoded purchases into the buyer summary in consecutive block ranges.
+
+    The last range is merged twice to show that a replayed batch changes nothing.
+    """
+    from pyspark.sql import functions as F
+
+    from chainlens.plans import exports as E
+
+    purchases = _purchases(spark, folder).persist()
+    store = _store(spark, "buyer-summary")
+    lo, hi = purchases.agg(F.min("block_number"), F.max("block_number")).first()
+    if lo is not None:
+        width = (hi - lo) // batches + 1
+        for i in range(batches):
+            part = purchases.where(F.col("block_number").between(lo + i * width, lo + (i + 1) * width - 1))
+            E.upsert_buyer_summary(store, part, i)
+        E.upsert_buyer_summary(store, part, batches - 1)
+    purchases.unpersist()
+    return E.read_buyer_summary(store).orderBy(F.desc("total_spent_wei"), "buyer_address")
+
+
+def seed_products(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.plans import exports as E
+
+    configure(spark)
+    store = _store(spark, "catalog")
+    products = T.read_products(spark, folder)
+    E.seed_products(store, products)
+    return E.seed_products(store, products)
+
+
+def store_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.plans import accounting as Acc
+
+    calls, products = _calls(spark, folder)
+    store = _store(spark, "accounting")
+    Acc.store_accounting(store, calls, products)
+    return Acc.store_accounting(store, calls, products)
+
+
+def run_sql(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
+    """SQL session over the input tables and the decoded purchases (default: ten latest)."""
+    from chainlens.plans import sql as Q
+
+    configure(spark)
+    tables = {
+        "logs": T.read_logs(spark, folder),
+        "blocks": T.read_blocks(spark, folder),
+        "products": T.read_products(spark, folder),
+        "calls": T.read_calls(spark, folder),
+        "purchases": _purchases(spark, folder, with_ids=True),
+        "raw_logs": L.raw_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder)),
+    }
+    return Q.run_sql(spark, tables, query)
