@@ -314,3 +314,31 @@ def histogram_bucket_violations(samples: DataFrame) -> DataFrame:
         F.sum("n").alias("buckets"),
         F.max((F.col("lo") < F.col("prev_hi")).cast("int")).alias("bad"),
     ).where(F.col("bad") == 1).select(*group, F.col("buckets").cast("bigint"))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``samples`` table, used by the tests.
+# NaN markers are matched by their text form: DuckDB's isnan() misses some NaN bit patterns.
+_PRESENT_SAMPLES_SQL = (
+    "WITH s AS (SELECT DISTINCT * FROM samples WHERE lower(CAST(value AS VARCHAR)) NOT LIKE '%nan')\n"
+)
+
+LAG_STATUS_SQL = _PRESENT_SAMPLES_SQL + """
+SELECT instance, ts, value,
+       CASE WHEN value >= 10 THEN 'red' WHEN value >= 5 THEN 'yellow' ELSE 'green' END AS status
+FROM s WHERE metric = 'indexer_lag_blocks'
+"""
+
+SAMPLES_ROLLUP_1M_SQL = _PRESENT_SAMPLES_SQL + """
+SELECT metric, job, instance, le, date_trunc('minute', ts) AS minute, count(*) AS n,
+       min(value) AS min_value, max(value) AS max_value, arg_max(value, ts) AS last_value
+FROM s GROUP BY 1, 2, 3, 4, 5
+"""
+
+COUNTER_RESETS_SQL = _PRESENT_SAMPLES_SQL + """
+, c AS (
+  SELECT *, lag(value) OVER (PARTITION BY metric, job, instance, le ORDER BY ts) AS prev
+  FROM s WHERE metric LIKE '%\\_total' ESCAPE '\\' OR metric LIKE '%\\_bucket' ESCAPE '\\'
+            OR metric LIKE '%\\_count' ESCAPE '\\' OR metric LIKE '%\\_sum' ESCAPE '\\')
+SELECT metric, job, instance, le, count(*) AS samples, count(*) FILTER (WHERE value < prev) AS resets
+FROM c GROUP BY 1, 2, 3, 4
+"""
