@@ -172,11 +172,15 @@ def purchases_from_decoded(
         (indexed_at if indexed_at is not None else run_time()).alias("indexed_at"),
     )
     if with_ids:
+        # One row per key at its kept (earliest) block: a fixed-width hash
+        # aggregate that supplies the per-bucket counts for the ids.
+        earliest = ok.groupBy(*KEY).agg(F.min("block_number").alias("block_number"))
         purchases = dense_ids(
             purchases,
             ["block_number", "log_index", "transaction_hash"],
             block_bucket("block_number", BLOCK_BUCKET),
             id_start,
+            counts_from=earliest,
         )
     else:
         purchases = purchases.withColumn("id", F.lit(None).cast("bigint"))
