@@ -1,0 +1,152 @@
+"""A Spark data source that fetches a contract's event logs from a chain node.
+
+``spark.read.format("chain_logs")`` splits the inclusive block range into
+partitions of ``blocks_per_partition`` blocks; each task sends one
+``eth_getLogs`` request (address and first topic as filters) and converts the
+hex quantities to the ``logs`` layout. An inverted range yields no rows.
+
+The transport is HTTP JSON-RPC to ``endpoint`` by default. With ``replay`` set
+to a JSON-lines file of logs in the RPC's own shape, requests are answered
+from that file instead (for recorded responses and tests).
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+import urllib.request
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from chainlens.constants import PURCHASE_TOPIC, STORE_ADDRESS
+
+LOGS_DDL = (
+    "block_number bigint, transaction_hash string, log_index int, address string, "
+    "topics array<string>, data string"
+)
+
+
+class BlockRange(InputPartition):
+    def __init__(self, lo: int, hi: int):
+        super().__init__((lo, hi))
+        self.lo, self.hi = lo, hi
+
+
+def _http_call(endpoint: str, method: str, params: list, timeout: float = 60.0):
+    body = json.dumps({"jsonrpc": "2.0", "id": 1, "method": method, "params": params}).encode()
+    req = urllib.request.Request(endpoint, data=body, headers={"Content-Type": "application/json"})
+    with urllib.request.urlopen(req, timeout=timeout) as resp:
+        reply = json.loads(resp.read())
+    if "error" in reply:
+        raise RuntimeError(f"{method} failed: {reply['error']}")
+    return reply["result"]
+
+
+def _replay_lines(path: str):
+    """Lines of a JSON-lines file, or of every ``*.json`` file in a folder."""
+    import glob
+    import os
+
+    path = path[len("file:"):] if path.startswith("file:") else path
+    files = sorted(glob.glob(os.path.join(path, "*.json"))) if os.path.isdir(path) else [path]
+    for name in files:
+        with open(name) as f:
+            yield from f
+
+
+def _replay_get_logs(path: str, flt: dict) -> list[dict]:
+    """Answer ``eth_getLogs`` from recorded logs, applying the node's own filter rules."""
+    lo, hi = int(flt["fromBlock"], 16), int(flt["toBlock"], 16)
+    address = flt.get("address", "").lower()
+    topic0 = (flt.get("topics") or [None])[0]
+    out = []
+    for line in _replay_lines(path):
+        log = json.loads(line)
+        block = int(log["blockNumber"], 16)
+        topics = log.get("topics") or []
+        if not lo <= block <= hi:
+            continue
+        if address and (log.get("address") or "").lower() != address:
+            continue
+        if topic0 and (not topics or topics[0].lower() != topic0.lower()):
+            continue
+        out.append(log)
+    return out
+
+
+class ChainLogsReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+        self.lo = int(options["from_block"])
+        self.hi = int(options["to_block"])
+        self.step = int(options.get("blocks_per_partition", 1000))
+
+    def partitions(self):
+        if self.lo > self.hi:
+            return [BlockRange(1, 0)]
+        return [BlockRange(s, min(s + self.step - 1, self.hi)) for s in range(self.lo, self.hi + 1, self.step)]
+
+    def read(self, partition: BlockRange):
+        if partition.lo > partition.hi:
+            return
+        flt = {
+            "address": self.options.get("address", STORE_ADDRESS),
+            "topics": [self.options.get("topic0", PURCHASE_TOPIC)],
+            "fromBlock": hex(partition.lo),
+            "toBlock": hex(partition.hi),
+        }
+        if self.options.get("replay"):
+            logs = _replay_get_logs(self.options["replay"], flt)
+        else:
+            logs = _http_call(self.options["endpoint"], "eth_getLogs", [flt])
+        for log in logs:
+            yield (
+                int(log["blockNumber"], 16),
+                log.get("transactionHash"),
+                int(log["logIndex"], 16),
+                log.get("address"),
+                list(log.get("topics") or []),
+                log.get("data"),
+            )
+
+
+class ChainLogsDataSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "chain_logs"
+
+    def schema(self) -> str:
+        return LOGS_DDL
+
+    def reader(self, schema):
+        return ChainLogsReader(self.options)
+
+
+def register(spark) -> None:
+    """Register the ``chain_logs`` format (this module is shipped to executors by value)."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(ChainLogsDataSource)
+
+
+def fetch_logs(
+    spark,
+    from_block: int,
+    to_block: int,
+    endpoint: str | None = None,
+    address: str = STORE_ADDRESS,
+    topic0: str = PURCHASE_TOPIC,
+    blocks_per_partition: int = 1000,
+    replay: str | None = None,
+):
+    """Logs of one contract and event for [from_block, to_block], fetched in parallel."""
+    register(spark)
+    reader = spark.read.format("chain_logs").option("from_block", from_block).option("to_block", to_block)
+    reader = reader.option("address", address).option("topic0", topic0)
+    reader = reader.option("blocks_per_partition", blocks_per_partition)
+    if replay:
+        reader = reader.option("replay", replay)
+    else:
+        reader = reader.option("endpoint", endpoint)
+    return reader.load()

@@ -1,0 +1,30 @@
+import json
+
+from chainlens.constants import PURCHASE_TOPIC, STORE_ADDRESS
+from chainlens.sources.rpc import fetch_logs
+
+
+def test_fetch_logs_from_recorded_responses(spark, scratch):
+    # Made-up node responses for the test, in the RPC's hex-quantity shape.
+    other = "0x" + "22" * 20
+    records = [
+        {"blockNumber": hex(5), "transactionHash": "0xaa", "logIndex": "0x0", "address": STORE_ADDRESS.upper(),
+         "topics": [PURCHASE_TOPIC, "0x01"], "data": "0x"},
+        {"blockNumber": hex(2500), "transactionHash": "0xbb", "logIndex": "0x1", "address": STORE_ADDRESS,
+         "topics": [PURCHASE_TOPIC], "data": "0x00"},
+        {"blockNumber": hex(7), "transactionHash": "0xcc", "logIndex": "0x0", "address": other,
+         "topics": [PURCHASE_TOPIC], "data": "0x"},
+        {"blockNumber": hex(9), "transactionHash": "0xdd", "logIndex": "0x0", "address": STORE_ADDRESS,
+         "topics": ["0x" + "33" * 32], "data": "0x"},
+        {"blockNumber": hex(4000), "transactionHash": "0xee", "logIndex": "0x0", "address": STORE_ADDRESS,
+         "topics": [PURCHASE_TOPIC], "data": "0x"},
+    ]
+    path = f"{scratch}/replay.jsonl"
+    with open(path, "w") as f:
+        for r in records:
+            f.write(json.dumps(r) + "\n")
+    df = fetch_logs(spark, 0, 3000, replay=path, blocks_per_partition=1000)
+    assert df.rdd.getNumPartitions() == 4  # 0-999, 1000-1999, 2000-2999, 3000
+    got = sorted((r.block_number, r.transaction_hash, r.log_index) for r in df.collect())
+    assert got == [(5, "0xaa", 0), (2500, "0xbb", 1)]
+    assert fetch_logs(spark, 10, 5, replay=path).count() == 0
