@@ -316,7 +316,7 @@ def histogram_bucket_violations(samples: DataFrame) -> DataFrame:
     ).where(F.col("bad") == 1).select(*group, F.col("buckets").cast("bigint"))
 
 
-# Reference SQL (DuckDB dialect) over the raw ``samples`` table, used by the tests.
+# The same results stated in SQL (DuckDB dialect) over the raw ``samples`` table, used by the tests.
 # NaN markers are matched by their text form: DuckDB's isnan() misses some NaN bit patterns.
 _PRESENT_SAMPLES_SQL = (
     "WITH s AS (SELECT DISTINCT * FROM samples WHERE lower(CAST(value AS VARCHAR)) NOT LIKE '%nan')\n"
