@@ -125,3 +125,10 @@ def to_ntz(epoch) -> Column:
         "timestamp_ntz"
     )
 
+
+
+def seconds_between(later, earlier) -> Column:
+    """``later - earlier`` in seconds (double), from whole microseconds so no precision is lost."""
+    return (F.unix_micros(_c(later).cast("timestamp")) - F.unix_micros(_c(earlier).cast("timestamp"))) / F.lit(
+        1_000_000.0
+    )

@@ -27,7 +27,7 @@ from chainlens.constants import (
     SCRAPE_SECONDS,
     WRITE_HISTOGRAM,
 )
-from chainlens.functions.columns import epoch_seconds, minute_ntz, to_ntz
+from chainlens.functions.columns import epoch_seconds, minute_ntz, seconds_between, to_ntz
 from chainlens.operators.sequence import day_bucket, with_previous
 
 SERIES = ["metric", "job", "instance", "le"]
@@ -262,7 +262,7 @@ def scrape_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
     """Consecutive samples of a series (NaN markers included) more than ``max_gap_s`` apart."""
     df = distinct_samples(samples).select(*SERIES, "ts")
     paired = with_previous(df, SERIES, ["ts"], day_bucket("ts"), ["ts"])
-    seconds = epoch_seconds("ts") - epoch_seconds("prev_ts")
+    seconds = seconds_between("ts", "prev_ts")
     return paired.where(F.col("prev_ts").isNotNull() & (seconds > max_gap_s)).select(
         *SERIES,
         F.col("prev_ts").alias("gap_start"),
