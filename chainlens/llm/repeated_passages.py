@@ -4,8 +4,9 @@ Every document is rewritten in rounds. A round names each run of equal symbols a
 of neighbours whose first symbol belongs to one half of the alphabet and whose second to the
 other. Names are hashes of what they stand for, so they are global: equal passages get equal
 symbols in their interior, in whichever document or task they stand. A passage of ``window`` words
-is filed under the longest symbol that its own words alone decide. Equal passages therefore meet
-under one symbol, and there a hash of all their words verifies that they are equal.
+is filed under one symbol in it, the one with the smallest name of those that its own words alone
+decide. Equal passages therefore meet under one symbol, and there a hash of all their words verifies
+that they are equal. Neighbouring passages mostly share their symbol and so travel in one row.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _ROWS = 1 << 15  # rows matched at once; their numbers fit 16 bits
 
 
 def _recompress(words: np.ndarray, owner: np.ndarray, rounds: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Symbols made in each round: name, first word, words, and the span of words that decides them.
+    """Symbols made in each round: name, first word, and the span of words that decides them.
 
     Whether a symbol arises also depends on its neighbours; where there is none, at either end of a
     document, the span reaches one word out of it, since elsewhere the same words have a neighbour.
@@ -45,7 +46,7 @@ def _recompress(words: np.ndarray, owner: np.ndarray, rounds: int) -> Iterator[t
         name = np.where(length > 1, mix(name[head] * np.uint64(3) + length), name[head])
         start, end, low, high, doc = start[head], end[tail], low_next, high_next, doc[head]
         run = length > 1
-        yield name[run], start[run], (end - start)[run], low[run], high[run]
+        yield name[run], start[run], low[run], high[run]
 
         leads = (mix(name + np.uint64(step + 1)) >> np.uint64(63)).astype(bool)
         first = np.zeros(len(name), bool)
@@ -53,7 +54,7 @@ def _recompress(words: np.ndarray, owner: np.ndarray, rounds: int) -> Iterator[t
         second = np.concatenate(([False], first[:-1]))
         at = np.flatnonzero(first)
         pair = mix(name[at] * np.uint64(5) + mix(name[at + 1]) + np.uint64(1))
-        yield pair, start[at], end[at + 1] - start[at], low[at], high[at + 1]
+        yield pair, start[at], low[at], high[at + 1]
 
         # A symbol that stays alone does so because of its neighbours.
         before, after = np.concatenate((low[:1], low[:-1])), np.concatenate((high[1:], high[-1:]))
@@ -67,22 +68,24 @@ def _recompress(words: np.ndarray, owner: np.ndarray, rounds: int) -> Iterator[t
 def _filed_under(words: np.ndarray, owner: np.ndarray, window: int, rounds: int) -> np.ndarray:
     """For each position, the symbol under which the passage that starts there is filed."""
     best = np.full(len(words), _NONE)
-    for name, start, length, low, high in _recompress(words, owner, rounds):
-        key = ((15 - np.minimum(length, 14)).astype(np.uint64) << np.uint64(60)) | (name >> np.uint64(4))
+    for name, start, low, high in _recompress(words, owner, rounds):
         fits = high - low <= window
-        key, start, low, high = key[fits], start[fits], low[fits], high[fits]
+        name, start, low, high = name[fits] >> np.uint64(1), start[fits], low[fits], high[fits]
         for back in range(window):
             at = start - back
             ok = (at <= low) & (at + window >= high) & (at >= 0)
-            best[at[ok]] = np.minimum(best[at[ok]], key[ok])
+            best[at[ok]] = np.minimum(best[at[ok]], name[ok])
     for at in np.array_split(np.flatnonzero(best == _NONE), max(1, len(words) >> 16)):
         for ahead in range(window):  # no symbol fits: the word with the smallest hash
-            best[at] = np.minimum(best[at], words[np.minimum(at + ahead, len(words) - 1)] | np.uint64(15 << 60))
+            best[at] = np.minimum(best[at], words[np.minimum(at + ahead, len(words) - 1)] | np.uint64(1 << 63))
     return best
 
 
 def _file_passages(window: int, rounds: int):
-    """Rows of consecutive passages filed under one symbol, with the hashes of their words."""
+    """Rows of consecutive passages filed under one symbol, with the hashes of their words.
+
+    ``filed`` holds the symbol in its upper half and the first passage's place in its lower half.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,16 +117,16 @@ def _file_passages(window: int, rounds: int):
                 hashes = np.ascontiguousarray(passage[~known].view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES])
                 buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(hashes)]
                 # Settled rows only pass through, so they are spread by document.
-                key = (mix(np.where(settled, doc[begin].astype(np.uint64), symbol[begin])) >> np.uint64(32)).astype(np.uint32)
+                key = mix(np.where(settled, doc[begin].astype(np.uint64), symbol[begin])) >> np.uint64(32) << np.uint64(32)
+                key |= (at - texts.first[doc])[begin].astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(key.view(np.int32)),
+                        pa.array(key.view(np.int64)),
                         pa.array(ids[doc[begin]]),
-                        pa.array((at - texts.first[doc])[begin]),
                         pa.array(found),
                         pa.Array.from_buffers(pa.binary(), len(begin), buffers),
                     ],
-                    ["symbol", "doc_id", "first", "found", "hashes"],
+                    ["filed", "doc_id", "found", "hashes"],
                 )
 
     return rows
@@ -138,8 +141,9 @@ def _match_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for whole in batches:
         for at in range(0, whole.num_rows, _ROWS):
             batch = whole.slice(at, _ROWS)
-            symbol, ids, first, found = (batch.column(i).to_numpy() for i in range(4))
-            column = batch.column(4)
+            filed, ids, found = (batch.column(i).to_numpy() for i in range(3))
+            symbol, first = filed >> 32, filed & 0xFFFFFFFF
+            column = batch.column(3)
             ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
             data = column.buffers()[2]
             data = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data else np.zeros(0, np.uint8)
@@ -196,13 +200,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, rounds: int = RO
     is returned whole and removes nothing. Rows that repeat a doc_id count as one document and don't
     remove each other's words.
     """
-    docs = docs.select("doc_id", "text")
+    docs, symbol = docs.select("doc_id", "text"), F.shiftright("filed", 32)
     found = (
         docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
         .select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(_file_passages(window, rounds), "symbol int, doc_id long, first long, found long, hashes binary")
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", "doc_id")
+        .mapInArrow(_file_passages(window, rounds), "filed long, doc_id long, found long, hashes binary")
+        .repartition(symbol)
+        .sortWithinPartitions(symbol, "doc_id")
         .mapInArrow(_match_passages, "doc_id long, first long, found long")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("first", "found")).alias("passages"))
