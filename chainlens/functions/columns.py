@@ -19,6 +19,8 @@ TWO_64 = 1 << 64
 MAX_WEI_EXCLUSIVE = 10**38  # decimal(38,0) holds amounts below this bound
 # 10^38 split into 64-bit limbs: 10^38 = HI * 2^64 + LO
 _WEI_LIMIT_HI, _WEI_LIMIT_LO = divmod(MAX_WEI_EXCLUSIVE, TWO_64)
+# Unix seconds of the first and last second that a date of four-digit year can name
+_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def _c(c) -> Column:
@@ -38,13 +40,13 @@ def data_word(data, i: int) -> Column:
 def is_hex_data(data, min_words: int) -> Column:
     """``0x`` followed only by hex digits, at least ``min_words`` whole words of them."""
     return F.coalesce(
-        _c(data).rlike(f"^0x[0-9a-fA-F]{{{WORD_DIGITS * min_words},}}$"), F.lit(False)
+        _c(data).rlike(f"^0x[0-9a-fA-F]{{{WORD_DIGITS * min_words},}}\\z"), F.lit(False)
     )
 
 
 def word_below_2_31(word) -> Column:
     """True when a 64-digit hex word is below 2^31 (fits a signed int)."""
-    return F.coalesce(_c(word).rlike("^0{56}[0-7][0-9a-fA-F]{7}$"), F.lit(False))
+    return F.coalesce(_c(word).rlike("^0{56}[0-7][0-9a-fA-F]{7}\\z"), F.lit(False))
 
 
 def word_to_int(word) -> Column:
@@ -60,7 +62,7 @@ def _limb(word, k: int) -> Column:
 def word_below_wei_limit(word) -> Column:
     """True when a 64-digit hex word is below 10^38, the decimal(38,0) range."""
     hi, lo = _limb(word, 2), _limb(word, 3)
-    top_zero = F.coalesce(_c(word).rlike("^0{32}[0-9a-fA-F]{32}$"), F.lit(False))
+    top_zero = F.coalesce(_c(word).rlike("^0{32}[0-9a-fA-F]{32}\\z"), F.lit(False))
     limit_hi = F.lit(Decimal(_WEI_LIMIT_HI)).cast("decimal(20,0)")
     limit_lo = F.lit(Decimal(_WEI_LIMIT_LO)).cast("decimal(20,0)")
     return top_zero & ((hi < limit_hi) | ((hi == limit_hi) & (lo < limit_lo)))
@@ -74,15 +76,16 @@ def word_to_wei(word) -> Column:
 
 
 def word_to_long(word) -> Column:
-    """Low 64 bits of a hex word as a bigint, null when they exceed the bigint range."""
-    return F.conv(F.substring(_c(word), WORD_DIGITS - 15, 16), 16, 10).try_cast("bigint")
+    """A hex word as a bigint, null when it exceeds the bigint range."""
+    low = F.conv(F.substring(_c(word), WORD_DIGITS - 15, 16), 16, 10).try_cast("bigint")
+    return F.when(_c(word).startswith("0" * (WORD_DIGITS - 16)), low)
 
 
 def quantity_id_below_2_31(topic) -> Column:
     """True when a ``0x`` hex quantity (any number of digits) is below 2^31."""
-    digits = F.regexp_replace(F.substring(_c(topic), 3, 1 << 20), "^0+", "")
+    digits = F.regexp_replace(_c(topic), "^0[xX]0*", "")
     return F.coalesce(
-        _c(topic).rlike("^0[xX][0-9a-fA-F]+$")
+        _c(topic).rlike(r"^0[xX][0-9a-fA-F]+\z")
         & (F.length(digits) <= 8)
         & (F.coalesce(F.conv(digits, 16, 10).try_cast("bigint"), F.lit(1 << 31)) < F.lit(1 << 31)),
         F.lit(False),
@@ -91,7 +94,7 @@ def quantity_id_below_2_31(topic) -> Column:
 
 def quantity_to_int(topic) -> Column:
     """A ``0x`` hex quantity known to be below 2^31, as an int."""
-    digits = F.regexp_replace(F.substring(_c(topic), 3, 1 << 20), "^0+", "")
+    digits = F.regexp_replace(_c(topic), "^0[xX]0*", "")
     return F.coalesce(F.conv(digits, 16, 10).try_cast("int"), F.lit(0))
 
 
@@ -101,8 +104,9 @@ def topic_to_address(topic) -> Column:
 
 
 def from_epoch(seconds) -> Column:
-    """Unix seconds as a UTC timestamp without zone."""
-    return F.timestamp_add("SECOND", _c(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    """Unix seconds as a UTC timestamp without zone, null outside the years 1 to 9999."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.when(_c(seconds).between(*_EPOCH_RANGE), F.timestamp_add("SECOND", _c(seconds), epoch))
 
 
 def hour_ntz(ts) -> Column:

@@ -5,7 +5,7 @@ metric series) puts that key into a single task, however large. These helpers
 split the order into buckets (block ranges, days): the window runs per
 (key, bucket) and a small table of per-bucket totals supplies the prefix
 carried in from earlier buckets. The bucket table has one row per non-empty
-(key, bucket), so it stays small and, when there is no key, is broadcast.
+(key, bucket); the planner broadcasts it where it is small enough.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ def _cols(cols) -> list[Column]:
 
 
 def _join_bucket_table(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Keys may be null (a gauge has no bucket bound), and nulls must meet too.
     on = [*keys, _B]
-    if not keys:
-        # One row per non-empty bucket: bounded by the order's span / bucket width.
-        table = F.broadcast(table)
-    return df.join(table, on=on, how="left")
+    renamed = table.withColumnsRenamed({name: f"_on_{name}" for name in on})
+    same = [F.col(name).eqNullSafe(F.col(f"_on_{name}")) for name in on]
+    return df.join(renamed, on=same, how="left").drop(*[f"_on_{name}" for name in on])
 
 
 def dense_ids(

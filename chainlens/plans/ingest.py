@@ -75,22 +75,13 @@ def _merge_first_copy(
     schema,
     batch_winners: DataFrame,
     order: list[str],
-    key_window_blocks: int | None,
 ) -> int:
     """Merge one-row-per-key ``batch_winners`` (without ids) into table ``name``.
 
     Returns the number of keys newly stored.
     """
     existing = store.read(name, schema)
-    probe = existing
-    if key_window_blocks is not None:
-        bounds = batch_winners.agg(F.min("block_number"), F.max("block_number")).first()
-        if bounds is None or bounds[0] is None:
-            return 0
-        probe = existing.where(
-            F.col("block_number").between(bounds[0] - key_window_blocks, bounds[1] + key_window_blocks)
-        )
-    stored_order = probe.select(*L.KEY, *[F.col(c).alias(f"_s_{c}") for c in order])
+    stored_order = existing.select(*L.KEY, *[F.col(c).alias(f"_s_{c}") for c in order])
     joined = batch_winners.join(stored_order, L.KEY, "left")
     new_rows = joined.where(F.col(f"_s_{order[0]}").isNull()).drop(*[f"_s_{c}" for c in order])
     earlier = F.struct(*[F.col(c) for c in order]) < F.struct(*[F.col(f"_s_{c}") for c in order])
@@ -145,7 +136,6 @@ def ingest_logs(
     to_block: int | None = None,
     run_at: _dt.datetime | None = None,
     batch_tag: int = -1,
-    key_window_blocks: int | None = None,
 ) -> dict:
     """Ingest the logs of one inclusive block range into the three stored tables.
 
@@ -165,10 +155,10 @@ def ingest_logs(
 
     purchases = L.decode_purchases(in_range, blocks, indexed_at=indexed_at, with_ids=False).drop("id")
     n_stored = _merge_first_copy(
-        store, PURCHASES, schemas.PURCHASES, purchases, ["block_number"], key_window_blocks
+        store, PURCHASES, schemas.PURCHASES, purchases, ["block_number"]
     )
     raw = _raw_winners(in_range, blocks, indexed_at)
-    n_raw = _merge_first_copy(store, RAW_LOGS, schemas.RAW_LOGS, raw, ["block_number", "data"], key_window_blocks)
+    n_raw = _merge_first_copy(store, RAW_LOGS, schemas.RAW_LOGS, raw, ["block_number", "data"])
     return {
         "from_block": from_block,
         "to_block": to_block,
@@ -220,16 +210,13 @@ def backfill_block_ranges(
     start: int | None = None,
     head: int | None = None,
     width: int = RANGE_WIDTH,
-    ranges_per_commit: int = 50_000,
 ) -> DataFrame:
     """Ingest [start, head] in ``width``-block ranges and report every range.
 
-    Consecutive ranges are committed in groups of ``ranges_per_commit`` (1 gives
-    one commit per range); a group's ranges count as done only after all three
-    tables of the group are written, and groups run in block order. Processing
-    ranges in order keeps each key's earliest copy, so the result equals one
-    ingestion of [start, head]. The per-range report is computed by Spark from
-    the logs and the rows each group stored.
+    All ranges are one ingestion, since a Spark job for each would take far longer
+    than the work. raw_logs, from which the next start is taken, is written last,
+    so an ingestion that breaks off is repeated from the same block. The report is
+    computed by Spark from the logs and the rows this run stored.
     """
     if start is None:
         start = int(_scalar(resume_block(read_raw_logs(store)), 0))
@@ -237,15 +224,9 @@ def backfill_block_ranges(
         head = int(_scalar(logs.agg(F.max("block_number")), -1))
     if start > head:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
-    before = read_purchases(store).select(*L.KEY)
-    before_keys = before.persist()
-    before_keys.count()
-    span = ranges_per_commit * width
-    lo = start
-    while lo <= head:
-        hi = min(lo + span - 1, head)
-        ingest_logs(spark, logs, blocks, store, lo, hi)
-        lo = hi + 1
+    # A checkpoint, unlike a cache, keeps the keys as they were before the ingestion.
+    before_keys = read_purchases(store).select(*L.KEY).checkpoint()
+    ingest_logs(spark, logs, blocks, store, start, head)
     stored_now = read_purchases(store).where(F.col("block_number").between(start, head))
     newly = stored_now.join(before_keys, L.KEY, "left_anti")
     report = range_report(spark, L.store_logs(logs), newly, start, head, width)

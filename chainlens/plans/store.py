@@ -29,7 +29,8 @@ class TableStore:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, unfinished: bool = False) -> list[int]:
+        """Numbers of the complete versions, or of all that were ever begun."""
         fs, p = self._fs_path(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
@@ -37,7 +38,7 @@ class TableStore:
         for status in fs.listStatus(p):
             leaf = status.getPath().getName()
             if status.isDirectory() and leaf.startswith("v") and leaf[1:].isdigit():
-                if self._exists(f"{status.getPath().toString()}/_SUCCESS"):
+                if unfinished or self._exists(f"{status.getPath().toString()}/_SUCCESS"):
                     found.append(int(leaf[1:]))
         return sorted(found)
 
@@ -69,7 +70,7 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version; it becomes current once committed."""
-        versions = self._versions(name)
+        versions = self._versions(name, unfinished=True)
         path = self._version_path(name, (versions[-1] if versions else 0) + 1)
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)

@@ -330,6 +330,27 @@ def live_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def live_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "live-hourly-activity")
+    return live.live_hourly_activity(
+        spark, read_stream(spark, folder, "logs"), T.read_blocks(spark, folder), store, checkpoint
+    )
+
+
+def live_product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "live-product-performance")
+    return live.live_product_performance(
+        spark, read_stream(spark, folder, "logs"), T.read_blocks(spark, folder), T.read_products(spark, folder),
+        store, checkpoint,
+    )
+
+
 def live_buyer_activity(spark: SparkSession, folder: str) -> DataFrame:
     from chainlens.sources.streams import read_stream
     from chainlens.streaming import live
@@ -496,6 +517,7 @@ def run_sql(spark: SparkSession, folder: str, query: str | None = None) -> DataF
     """SQL session over the input tables and the decoded purchases (default: ten latest)."""
     from chainlens.plans import sql as Q
 
+    spark = spark.newSession()
     configure(spark)
     tables = {
         "logs": T.read_logs(spark, folder),

@@ -6,8 +6,8 @@ converge on the batch results. No watermark is used: the source data may
 arrive arbitrarily late and nothing may be dropped, so deduplication lives in
 the sink, keyed on the stored tables, instead of in unbounded streaming state.
 
-Views are refreshed only for the keys a micro-batch touched (days, buyers,
-instances). A progress row per batch id is appended last; a batch whose id
+Views by day, hour and product are derived anew from the stored purchases; those by
+buyer and instance are refreshed only for the keys a micro-batch touched. A progress row per batch id is appended last; a batch whose id
 is already recorded is skipped when the stream replays it after a restart.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
 from chainlens import schemas
 from chainlens.operators import ledger as G
@@ -101,28 +101,76 @@ DAILY_SCHEMA = I._schema(
 )
 
 
-def live_daily_sales(
+HOURLY_SCHEMA = I._schema(
+    ("hour", TimestampNTZType()),
+    ("transactions", LongType()),
+    ("items_sold", LongType()),
+    ("revenue_eth", schemas.ETH),
+)
+
+PRODUCT_SCHEMA = I._schema(
+    ("product_id", IntegerType()),
+    ("product_name", StringType()),
+    ("purchase_count", LongType()),
+    ("total_quantity", LongType()),
+    ("total_revenue_wei", schemas.WEI),
+    ("total_revenue_eth", schemas.ETH),
+    ("avg_quantity_per_purchase", DoubleType()),
+)
+
+
+def _live_view(
     spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str,
-    available_now: bool = True,
-):
-    """Keep ``daily_sales`` current: after each micro-batch, re-aggregate the days it touched."""
+    name: str, schema, view: Callable[[DataFrame], DataFrame], available_now: bool,
+) -> DataFrame:
+    """Publish ``view`` of the stored purchases after each micro-batch of logs.
+
+    An earlier copy of a sale can move it to another row and leave a row empty, so
+    the view, which is small, is derived anew from all stored purchases. It depends
+    on nothing but them: a batch that is repeated after a failure gives the same.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         done = _ingest_batch(spark, batch, batch_id, blocks, store)
         if done is None:
             return
         cached, read, c = done
-        days = [r[0] for r in I.read_purchases(store).join(
-            cached.select("transaction_hash", "log_index").distinct(), ["transaction_hash", "log_index"], "left_semi"
-        ).select(F.to_date("event_timestamp")).distinct().collect()]
-        if days:
-            touched = I.read_purchases(store).where(F.to_date("event_timestamp").isin(days))
-            _touched_refresh(store, "daily_sales", DAILY_SCHEMA, S.daily_sales(touched), ["sale_date"])
+        store.replace(name, view(I.read_purchases(store)).select(*schema.fieldNames()))
         _record(store, spark, batch_id, read, c["stored"], c["rejected"])
         cached.unpersist()
 
     run_stream(logs_stream, handle, checkpoint, available_now)
-    return store.read("daily_sales", DAILY_SCHEMA).orderBy(F.desc("sale_date"))
+    return store.read(name, schema)
+
+
+def live_daily_sales(
+    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str,
+    available_now: bool = True,
+):
+    """Keep ``daily_sales`` current while logs stream in."""
+    view = _live_view(spark, logs_stream, blocks, store, checkpoint, "daily_sales", DAILY_SCHEMA, S.daily_sales, available_now)
+    return view.orderBy(F.desc("sale_date"))
+
+
+def live_hourly_activity(
+    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str,
+    available_now: bool = True,
+):
+    """Keep ``hourly_activity`` current while logs stream in."""
+    return _live_view(
+        spark, logs_stream, blocks, store, checkpoint, "hourly_activity", HOURLY_SCHEMA, S.hourly_activity, available_now
+    )
+
+
+def live_product_performance(
+    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, products: DataFrame, store: TableStore,
+    checkpoint: str, available_now: bool = True,
+):
+    """Keep ``product_performance`` current while logs stream in."""
+    view = lambda purchases: S.product_performance(purchases, products)
+    return _live_view(
+        spark, logs_stream, blocks, store, checkpoint, "product_performance", PRODUCT_SCHEMA, view, available_now
+    )
 
 
 def live_buyer_activity(
@@ -162,10 +210,9 @@ def live_store_balance(
 ):
     """Keep the contract's counters and balance current while calls stream in.
 
-    Calls are merged by transaction hash. The counters are additive. The balance
-    only depends on orders after the owner's last withdrawal, so each refresh
-    reads the stored calls from that withdrawal's block on (a block-range filter
-    that Parquet statistics prune).
+    Calls are merged by transaction hash. The totals are derived from all stored
+    calls, so a batch that is repeated after a failure adds nothing twice and
+    loses nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -175,24 +222,9 @@ def live_store_balance(
         fresh = G.distinct_calls(batch).join(existing.select("transaction_hash"), "transaction_hash", "left_anti")
         fresh = fresh.persist()
         n = fresh.count()
-        # Counted before the append: writing the calls table re-caches every
-        # cached plan that reads it, including ``fresh``.
-        added = G.settle_orders(fresh, products).agg(
-            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("paid_wei"), F.lit(0)).alias("wei")
-        ).first()
         if n:
             store.append("calls", fresh, sort_by=["block_number"])
-        calls = store.read("calls", schemas.CALLS)
-        owner_wd = calls.where(
-            (F.col("method") == "withdraw") & (F.lower("sender") == F.lit(G.STORE_OWNER.lower()))
-        ).agg(F.max("block_number")).first()[0]
-        recent = calls if owner_wd is None else calls.where(F.col("block_number") >= owner_wd)
-        balance = G.store_totals(recent, products).select("balance_wei").first()[0]
-        prev = store.read("store_totals", TOTALS_SCHEMA).first()
-        total_n = (prev["total_purchases"] if prev else 0) + added["n"]
-        total_wei = (prev["total_revenue_wei"] if prev else 0) + added["wei"]
-        row = spark.createDataFrame([(total_n, total_wei, balance)], TOTALS_SCHEMA)
-        store.replace("store_totals", row)
+        store.replace("store_totals", G.store_totals(store.read("calls", schemas.CALLS), products))
         _record(store, spark, batch_id, batch.count(), n, 0, table="calls_progress")
         fresh.unpersist()
 
