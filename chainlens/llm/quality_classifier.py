@@ -103,5 +103,6 @@ def classify_quality(docs: DataFrame, sample_rows: int = 8000, steps: int = 150,
         .where("counts.n_words >= 10")
         .select("text", labellers.probability(votes).alias("quality"))
     )
-    weights = sample.coalesce(1).mapInArrow(_train(steps), "weights binary").first()[0]
-    return docs.withColumn("quality", _score(bytes(weights))(F.col("text"))).withColumn("kept", F.col("quality") >= threshold)
+    trained = sample.coalesce(1).mapInArrow(_train(steps), "weights binary").first()
+    weights = bytes(trained[0]) if trained else np.zeros(_ECHO + 2, np.float32).tobytes()
+    return docs.withColumn("quality", _score(weights)(F.col("text"))).withColumn("kept", F.col("quality") >= threshold)
