@@ -162,7 +162,14 @@ def test_packing_comes_near_the_fewest_sequences():
     bins = packing.pack(lengths, 1024)
     assert sorted(i for items in bins for i in items) == list(range(5000))
     assert max(sum(lengths[i] for i in items) for items in bins) <= 1024
-    assert len(bins) <= 1.01 * sum(lengths) / 1024 + 1
+    # Pieces over half a sequence need one each; what doesn't fit beside them needs more.
+    least = 0
+    for small in range(1, 513):
+        large = [n for n in lengths if n > 512]
+        room = sum(1024 - n for n in large if n <= 1024 - small)
+        rest = sum(n for n in lengths if small <= n <= 512)
+        least = max(least, len(large) + max(0, math.ceil((rest - room) / 1024)))
+    assert len(bins) <= 1.01 * least + 1
 
 
 def test_packing_is_gapless(odd_docs):
