@@ -39,19 +39,20 @@ def _train(steps: int):
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, codes, values, labels, n = [], [], [], [], 0
         for batch in batches:
-            for part in chunks(batch.column(0)):
+            for part in chunks(batch.column(0), _TRIPLE_CHUNK):
                 texts = Texts(batch.column(0)[part])
                 keys = np.concatenate([owner * (_ECHO + 1) + code for code, owner in _features(texts)])
                 keys, count = np.unique(keys, return_counts=True)
                 row, code = np.divmod(keys, _ECHO + 1)
-                rows.append(row + n)
-                codes.append(code)
+                rows.append((row + n).astype(np.int32))
+                codes.append(code.astype(np.int32))
                 values.append((count / np.maximum(1, np.bincount(row, count, len(texts)))[row]).astype(np.float32))
                 n += len(texts)
             labels.append(batch.column(1).to_numpy())
         weights, bias = np.zeros(_ECHO + 1), 0.0
         if n:
             row, code, value, label = (np.concatenate(x) for x in (rows, codes, values, labels))
+            rows, codes, values = [], [], []
             value *= 100
             # Both classes weigh the same, however rare one is.
             importance = np.where(label >= 0.5, 0.5 / max(1.0, label.sum()), 0.5 / max(1.0, (1 - label).sum()))
