@@ -33,34 +33,45 @@ def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield np.full(len(echo), _ECHO), owner[echo]
 
 
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn (text, quality) rows into each text's features and their shares, times 100."""
+    for batch in batches:
+        for part in chunks(batch.column(0), _TRIPLE_CHUNK):
+            texts = Texts(batch.column(0)[part])
+            keys, count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+            for code, owner in _features(texts):
+                found, group = np.unique(np.concatenate([keys, owner * (_ECHO + 1) + code]), return_inverse=True)
+                count = np.bincount(group, np.append(count, np.ones(len(code)))).astype(np.int64)
+                keys = found
+            row, code = np.divmod(keys, _ECHO + 1)
+            share = (100 * count / np.maximum(1, np.bincount(row, count, len(texts)))[row]).astype(np.float32)
+            cuts = np.searchsorted(row, np.arange(1, len(texts)))
+            columns = [pa.array([x.tobytes() for x in np.split(column, cuts)], pa.binary()) for column in (code.astype(np.int32), share)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)[part]], ["codes", "shares", "quality"])
+
+
 def _train(steps: int):
-    """Fit weights to (text, quality) rows by logistic regression; one row of weights and bias."""
+    """Fit weights to described rows by logistic regression; one row of weights and bias."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, codes, values, labels, n = [], [], [], [], 0
+        parts, labels, n = [], [], 0
         for batch in batches:
-            for part in chunks(batch.column(0), _TRIPLE_CHUNK):
-                texts = Texts(batch.column(0)[part])
-                keys = np.concatenate([owner * (_ECHO + 1) + code for code, owner in _features(texts)])
-                keys, count = np.unique(keys, return_counts=True)
-                row, code = np.divmod(keys, _ECHO + 1)
-                rows.append((row + n).astype(np.int32))
-                codes.append(code.astype(np.int32))
-                values.append((count / np.maximum(1, np.bincount(row, count, len(texts)))[row]).astype(np.float32))
-                n += len(texts)
-            labels.append(batch.column(1).to_numpy())
+            codes, shares = ([value.as_py() for value in batch.column(i)] for i in (0, 1))
+            row = np.repeat(np.arange(n, n + len(codes), dtype=np.int32), [len(code) // 4 for code in codes])
+            parts.append((row, np.frombuffer(b"".join(codes), np.int32), np.frombuffer(b"".join(shares), np.float32)))
+            labels.append(batch.column(2).to_numpy())
+            n += len(codes)
         weights, bias = np.zeros(_ECHO + 1), 0.0
         if n:
-            row, code, value, label = (np.concatenate(x) for x in (rows, codes, values, labels))
-            rows, codes, values = [], [], []
-            value *= 100
+            label = np.concatenate(labels)
             # Both classes weigh the same, however rare one is.
             importance = np.where(label >= 0.5, 0.5 / max(1.0, label.sum()), 0.5 / max(1.0, (1 - label).sum()))
             first, second = np.zeros(_ECHO + 2), np.zeros(_ECHO + 2)
             for step in range(1, steps + 1):
-                score = np.bincount(row, value * weights[code], n) + bias
+                score = sum(np.bincount(row, share * weights[code], n) for row, code, share in parts) + bias
                 error = importance * (1 / (1 + np.exp(-np.clip(score, -50, 50))) - label)
-                slope = np.append(np.bincount(code, value * error[row], _ECHO + 1) + 1e-4 * weights, error.sum())
+                slope = sum(np.bincount(code, share * error[row], _ECHO + 1) for row, code, share in parts)
+                slope = np.append(slope + 1e-4 * weights, error.sum())
                 first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
                 move = 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
                 weights, bias = weights - move[:-1], bias - move[-1]
@@ -88,8 +99,9 @@ def classify_quality(docs: DataFrame, sample_rows: int = 8000, steps: int = 150,
     """Add quality, the probability that a text is good, and kept, whether it reaches ``threshold``.
 
     Labellers vote on every text, expectation-maximisation weighs them, and the resulting
-    probabilities label the training rows: about ``sample_rows`` texts chosen by hash, all texts if
-    there are fewer. The trained weights (256 KB whatever the input) then score every text by itself,
+    probabilities label the training rows: at most about ``sample_rows`` distinct texts chosen by
+    hash, all texts if there are fewer. All tasks choose and describe them; one task, which gets no
+    more than their features, fits the weights. The trained weights (256 KB whatever the input) then score every text by itself,
     so texts on which the labellers abstain are judged too. Null and empty texts get the score of a
     text without features. Columns named quality or kept are replaced.
     """
@@ -100,10 +112,12 @@ def classify_quality(docs: DataFrame, sample_rows: int = 8000, steps: int = 150,
     sample = (
         texts.where(F.length("text") > 0)
         .where(F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+        .distinct()
         .select("text", text_counts(F.col("text")).alias("counts"))
         .where("counts.n_words >= 10")
         .select("text", labellers.probability(votes).alias("quality"))
     )
-    trained = sample.coalesce(1).mapInArrow(_train(steps), "weights binary").first()
+    described = sample.mapInArrow(_describe, "codes binary, shares binary, quality double")
+    trained = described.repartition(1).mapInArrow(_train(steps), "weights binary").first()
     weights = bytes(trained[0]) if trained else np.zeros(_ECHO + 2, np.float32).tobytes()
     return docs.withColumn("quality", _score(weights)(F.col("text"))).withColumn("kept", F.col("quality") >= threshold)
