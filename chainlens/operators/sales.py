@@ -251,3 +251,73 @@ def overpaid_purchases(purchases: DataFrame, products: DataFrame) -> DataFrame:
         "price_wei",
         (F.col("price_wei") - expected).cast(WEI).alias("excess_wei"),
     )
+
+
+# What the reports return, as SQL over the decoded purchases; amounts of ether are stated in wei.
+
+DAILY_SALES_SQL = """
+SELECT event_timestamp::DATE, count(*), sum(quantity), sum(price_wei), sum(price_wei) FROM purchases GROUP BY 1
+"""
+
+PRODUCT_PERFORMANCE_SQL = """
+SELECT product_id, any_value(name), count(*), sum(quantity), sum(price_wei), sum(price_wei), sum(quantity) / count(*)
+FROM purchases JOIN products USING (product_id) GROUP BY product_id
+"""
+
+BUYER_ACTIVITY_SQL = """
+SELECT buyer_address, count(*), sum(quantity), sum(price_wei), sum(price_wei), min(event_timestamp), max(event_timestamp)
+FROM purchases GROUP BY 1
+"""
+
+HOURLY_ACTIVITY_SQL = """
+SELECT date_trunc('hour', event_timestamp), count(*), sum(quantity), sum(price_wei) FROM purchases GROUP BY 1
+"""
+
+REVENUE_BY_PRODUCT_SQL = """
+SELECT name, count(*), sum(price_wei) FROM purchases JOIN products USING (product_id) GROUP BY name
+"""
+
+RECENT_PURCHASES_SQL = """
+SELECT id, buyer_address, name, quantity, price_wei, event_timestamp FROM purchases JOIN products USING (product_id)
+ORDER BY event_timestamp DESC, id DESC LIMIT 10
+"""
+
+PURCHASES_PER_HOUR_SQL = """
+SELECT date_trunc('hour', event_timestamp) AS hour, count(*) FROM purchases GROUP BY 1 ORDER BY 1 DESC LIMIT 24
+"""
+
+TOP_BUYERS_PER_DAY_SQL = """
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY spent DESC, buyer_address) AS place, buyer_address, spent, n
+FROM (SELECT event_timestamp::DATE AS day, buyer_address, sum(price_wei) AS spent, count(*) AS n FROM purchases GROUP BY 1, 2)
+QUALIFY place <= 3
+"""
+
+DAILY_ACTIVE_BUYERS_SQL = """
+SELECT day, count(*), count(*) FILTER (day = first_day)
+FROM (SELECT DISTINCT event_timestamp::DATE AS day, buyer_address, min(event_timestamp::DATE) OVER (PARTITION BY buyer_address) AS first_day FROM purchases)
+GROUP BY day
+"""
+
+BUYER_COHORTS_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT buyer_address, date_trunc('week', event_timestamp)::DATE AS week,
+         min(date_trunc('week', event_timestamp)::DATE) OVER (PARTITION BY buyer_address) AS cohort
+  FROM purchases)
+SELECT cohort, week, (week - cohort) // 7, count(*), (SELECT count(DISTINCT buyer_address) FROM weeks AS w WHERE w.cohort = weeks.cohort)
+FROM weeks GROUP BY cohort, week
+"""
+
+BUSIEST_BLOCKS_SQL = """
+SELECT block_number, count(*) AS n, sum(price_wei),
+       (SELECT make_timestamp(any_value("timestamp") * 1000000) FROM blocks WHERE blocks.block_number = purchases.block_number)
+FROM purchases GROUP BY block_number ORDER BY n DESC, block_number LIMIT 10
+"""
+
+PRODUCT_HOUR_MIX_SQL = """
+SELECT product_id, hour(event_timestamp), count(*), count(*) / sum(count(*)) OVER (PARTITION BY product_id) FROM purchases GROUP BY 1, 2
+"""
+
+OVERPAID_PURCHASES_SQL = """
+SELECT transaction_hash, log_index, buyer_address, product_id, price_wei, price_wei - base_price_wei * quantity::HUGEINT
+FROM purchases JOIN products USING (product_id) WHERE product_id BETWEEN 1 AND 5 AND price_wei > base_price_wei * quantity::HUGEINT
+"""
