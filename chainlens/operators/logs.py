@@ -155,8 +155,12 @@ def purchases_from_decoded(
     indexed_at: Column | None = None,
     with_ids: bool = True,
     id_start: int | Column = 0,
+    with_data: bool = False,
 ) -> DataFrame:
-    """Shape decodable, decoded log rows into the purchases table (one row per key)."""
+    """Shape decodable, decoded log rows into the purchases table (one row per key).
+
+    ``with_data`` adds the log's data, which decides between copies in one block.
+    """
     payload = ["buyer_lower", "product_id", "price_wei", "quantity", "event_timestamp"]
     kept = _first_copy(ok, payload)
     eip55 = checksum_udf()
@@ -170,6 +174,7 @@ def purchases_from_decoded(
         "transaction_hash",
         "log_index",
         (indexed_at if indexed_at is not None else run_time()).alias("indexed_at"),
+        *(["data"] if with_data else []),
     )
     if with_ids:
         # One row per key at its kept (earliest) block: a fixed-width hash
@@ -195,6 +200,7 @@ def purchases_from_decoded(
         "transaction_hash",
         "log_index",
         "indexed_at",
+        *(["data"] if with_data else []),
     )
 
 
@@ -211,10 +217,21 @@ def raw_logs(
     Logs without a transaction hash or a block header are left out; rows that
     fail only the data, topic or range checks are kept (and also quarantined).
     """
-    joined = with_header(store_logs(logs, from_block, to_block), blocks)
-    stored = joined.where(F.col("transaction_hash").isNotNull() & F.col("has_header"))
+    shaped = raw_logs_from_headed(with_header(store_logs(logs, from_block, to_block), blocks), indexed_at)
+    with_id = dense_ids(
+        shaped,
+        ["block_number", "log_index", "transaction_hash"],
+        block_bucket("block_number", BLOCK_BUCKET),
+        id_start,
+    )
+    return with_id.select("id", *shaped.columns)
+
+
+def raw_logs_from_headed(headed: DataFrame, indexed_at: Column | None = None) -> DataFrame:
+    """The raw_logs rows, without ids, of store logs that have their header attached."""
+    stored = headed.where(F.col("transaction_hash").isNotNull() & F.col("has_header"))
     kept = _first_copy(stored, ["address", "topics", "block_time_s"])
-    shaped = kept.select(
+    return kept.select(
         "block_number",
         "transaction_hash",
         "log_index",
@@ -226,23 +243,6 @@ def raw_logs(
         C.from_epoch("block_time_s").alias("block_timestamp"),
         (indexed_at if indexed_at is not None else run_time()).alias("indexed_at"),
     )
-    with_id = dense_ids(
-        shaped,
-        ["block_number", "log_index", "transaction_hash"],
-        block_bucket("block_number", BLOCK_BUCKET),
-        id_start,
-    )
-    return with_id.select(
-        "id",
-        "block_number",
-        "transaction_hash",
-        "log_index",
-        "contract_address",
-        "topics",
-        "data",
-        "block_timestamp",
-        "indexed_at",
-    )
 
 
 def decode_raw_logs(raw: DataFrame) -> DataFrame:

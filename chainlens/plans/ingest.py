@@ -1,17 +1,18 @@
 """Idempotent ingestion of archived logs into raw_logs, purchases and rejected_logs.
 
-A run (or a streaming micro-batch) decodes its logs, then merges them into the
-stored tables by event key (transaction_hash, log_index):
+A run (or a streaming micro-batch) classifies its logs once and merges them into the
+stored tables by event key (transaction_hash, log_index), wherever on the chain the
+stored copy lies:
 
-* a key not stored yet is appended, with ids continuing after the highest id;
+* a key not stored yet is added, with ids continuing after the highest id;
 * a key already stored is left as it is, unless the new copy comes earlier in
-  chain order (a late-arriving original of a reorganised event), in which case
-  the table is rewritten as a new version with the earlier copy;
+  chain order (a late-arriving original of a reorganised event) and replaces it;
 * quarantined rows carry a fingerprint and their occurrence number among
   identical rows of the run, so re-running adds nothing while genuine repeats
   are all kept.
 
-raw_logs is written last because the resume point is read from it.
+The tables are kept in parts by block range. A merge rewrites only the parts whose rows
+change, and all three tables are published at once: a run that breaks off changes nothing.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ REJECTED_STORED = _schema(
     ("occurrence", LongType()),
     ("ingest_batch", LongType()),
 )
+#: The log's data decides between copies in one block.
+STORED_PURCHASES = _schema(*[(f.name, f.dataType) for f in schemas.PURCHASES.fields], ("data", StringType()))
 PROGRESS_SCHEMA = _schema(
     ("batch_id", LongType()),
     ("rows_read", LongType()),
@@ -69,42 +72,31 @@ def _max_id(existing: DataFrame) -> int:
     return int(_scalar(existing.agg(F.max("id")), 0))
 
 
-def _merge_first_copy(
-    store: TableStore,
-    name: str,
-    schema,
-    batch_winners: DataFrame,
-    order: list[str],
-) -> int:
-    """Merge one-row-per-key ``batch_winners`` (without ids) into table ``name``.
-
-    Returns the number of keys newly stored.
+def _distinct_parts(part: DataFrame) -> list[int]:
+    return [row[0] for row in part.distinct().collect() if row[0] is not None]
+
+
+def _merge_first_copy(store: TableStore, name: str, schema: StructType, batch: DataFrame) -> tuple[int, tuple | None]:
+    """Merge ``batch``, one row per key, into a table by the order of block and data.
+
+    Returns the number of keys not stored before, and the change to publish, if any.
     """
-    existing = store.read(name, schema)
-    stored_order = existing.select(*L.KEY, *[F.col(c).alias(f"_s_{c}") for c in order])
-    joined = batch_winners.join(stored_order, L.KEY, "left")
-    new_rows = joined.where(F.col(f"_s_{order[0]}").isNull()).drop(*[f"_s_{c}" for c in order])
-    earlier = F.struct(*[F.col(c) for c in order]) < F.struct(*[F.col(f"_s_{c}") for c in order])
-    improved = joined.where(F.col(f"_s_{order[0]}").isNotNull() & earlier).drop(*[f"_s_{c}" for c in order])
-    id_order = ["block_number", "log_index", "transaction_hash"]
-    start = _max_id(existing)
-    bucket = block_bucket("block_number", BLOCK_BUCKET)
-    cols = [f.name for f in schema.fields]
-    new_rows = new_rows.persist()
-    n_new = new_rows.count()
-    n_improved = improved.count() if existing.take(1) else 0
-    if n_improved:
-        # Rare: an earlier copy arrived after a later one was stored. Rewrite the
-        # table as a new version without the superseded rows.
-        changed = improved.union(new_rows.select(*improved.columns)) if n_new else improved
-        changed = dense_ids(changed, id_order, bucket, start)
-        kept = existing.join(improved.select(*L.KEY), L.KEY, "left_anti")
-        store.replace(name, kept.select(*cols).unionByName(changed.select(*cols)), sort_by=["block_number"])
-    elif n_new:
-        numbered = dense_ids(new_rows, id_order, bucket, start)
-        store.append(name, numbered.select(*cols), sort_by=["block_number"])
-    new_rows.unpersist()
-    return n_new
+    part, cols = store.parts.part, schema.fieldNames()
+    stored = store.parts.read(name, schema)
+    # The counted batch has a known size, so a small one is broadcast to the stored keys.
+    known = stored.join(batch.select(*L.KEY), L.KEY).select(*L.KEY, F.struct("block_number", "data").alias("stored"))
+    better = F.col("stored").isNull() | (F.struct("block_number", "data") < F.col("stored"))
+    winners = batch.join(known, L.KEY, "left").where(better).persist()
+    parts = F.array(part("block_number"), F.when(F.col("stored").isNotNull(), part("stored.block_number")))
+    changed = _distinct_parts(winners.select(F.explode(parts)))
+    if not changed:
+        return 0, None
+    order = ["block_number", "log_index", "transaction_hash"]
+    numbered = dense_ids(winners, order, block_bucket("block_number", BLOCK_BUCKET), _max_id(stored))
+    replaced = winners.where(F.col("stored").isNotNull()).select(*L.KEY)
+    kept = store.parts.read(name, schema, changed).join(replaced, L.KEY, "left_anti")
+    new = winners.where(F.col("stored").isNull()).count()
+    return new, (name, kept.select(*cols).unionByName(numbered.select(*cols)), changed)
 
 
 def _fingerprint(df: DataFrame) -> DataFrame:
@@ -112,19 +104,43 @@ def _fingerprint(df: DataFrame) -> DataFrame:
     return df.withColumn("fingerprint", F.sha2(F.to_json(F.struct(*cols)), 256))
 
 
-def _store_rejected(store: TableStore, rejected: DataFrame, batch_tag: int) -> int:
-    tagged = _fingerprint(rejected)
-    occ = Window.partitionBy("fingerprint").orderBy(F.lit(1))
-    tagged = tagged.withColumn("occurrence", F.row_number().over(occ).cast("bigint")).withColumn(
-        "ingest_batch", F.lit(batch_tag).cast("bigint")
+def _merge_rejected(store: TableStore, rejected: DataFrame, batch_tag: int) -> tuple[int, tuple | None]:
+    """Add the quarantined rows that the run ``batch_tag`` has not stored yet."""
+    key, cols = ["fingerprint", "occurrence", "ingest_batch"], REJECTED_STORED.fieldNames()
+    occurrence = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.lit(1)))
+    tagged = _fingerprint(rejected).withColumns(
+        {"occurrence": occurrence.cast("bigint"), "ingest_batch": F.lit(batch_tag).cast("bigint")}
     )
-    existing = store.read(REJECTED, REJECTED_STORED).select("fingerprint", "occurrence", "ingest_batch")
-    fresh = tagged.join(existing, ["fingerprint", "occurrence", "ingest_batch"], "left_anti").persist()
-    n = fresh.count()
-    if n:
-        store.append(REJECTED, fresh.select(*[f.name for f in REJECTED_STORED.fields]), sort_by=["block_number"])
-    fresh.unpersist()
-    return n
+    stored = store.parts.read(REJECTED, REJECTED_STORED)
+    fresh = tagged.join(stored.select(*key), key, "left_anti").persist()
+    changed = _distinct_parts(fresh.select(store.parts.part("block_number")))
+    if not changed:
+        return 0, None
+    kept = store.parts.read(REJECTED, REJECTED_STORED, changed)
+    return fresh.count(), (REJECTED, kept.unionByName(fresh.select(*cols)), changed)
+
+
+def merge_logs(
+    logs: DataFrame, blocks: DataFrame, store: TableStore, run_at: _dt.datetime | None = None, batch_tag: int = -1
+) -> dict:
+    """Merge all given logs into the three stored tables; returns how many rows each gained."""
+    indexed_at = L.run_time(run_at)
+    classified = L.classify_store_logs(L.store_logs(logs), blocks).persist()
+    decodable = classified.where(F.col("reason").isNull())
+    purchases = L.purchases_from_decoded(decodable, indexed_at, with_ids=False, with_data=True).drop("id").persist()
+    raw = L.raw_logs_from_headed(classified, indexed_at).persist()
+    purchases.count(), raw.count()
+    merged = {
+        "stored": _merge_first_copy(store, PURCHASES, STORED_PURCHASES, purchases),
+        "raw": _merge_first_copy(store, RAW_LOGS, schemas.RAW_LOGS, raw),
+        "rejected": _merge_rejected(store, classified.where(F.col("reason").isNotNull()), batch_tag),
+    }
+    changes = [change for _, change in merged.values() if change]
+    if changes:
+        store.parts.publish(changes)
+    for frame in (classified, purchases, raw):
+        frame.unpersist()
+    return {name: count for name, (count, _) in merged.items()}
 
 
 def ingest_logs(
@@ -143,47 +159,25 @@ def ingest_logs(
     in ``logs``. Returns counts and the range used.
     """
     if from_block is None:
-        from_block = int(_scalar(resume_block(store.read(RAW_LOGS, schemas.RAW_LOGS)), 0))
+        from_block = int(_scalar(resume_block(read_raw_logs(store)), 0))
     if to_block is None:
         to_block = int(_scalar(logs.agg(F.max("block_number")), -1))
-    indexed_at = L.run_time(run_at)
     in_range = logs.where(F.col("block_number").between(from_block, to_block))
-    if from_block > to_block:
-        return {"from_block": from_block, "to_block": to_block, "stored": 0, "raw": 0, "rejected": 0}
-
-    n_rejected = _store_rejected(store, L.rejected_logs(in_range, blocks), batch_tag)
-
-    purchases = L.decode_purchases(in_range, blocks, indexed_at=indexed_at, with_ids=False).drop("id")
-    n_stored = _merge_first_copy(
-        store, PURCHASES, schemas.PURCHASES, purchases, ["block_number"]
-    )
-    raw = _raw_winners(in_range, blocks, indexed_at)
-    n_raw = _merge_first_copy(store, RAW_LOGS, schemas.RAW_LOGS, raw, ["block_number", "data"])
-    return {
-        "from_block": from_block,
-        "to_block": to_block,
-        "stored": n_stored,
-        "raw": n_raw,
-        "rejected": n_rejected,
-    }
-
-
-def _raw_winners(logs: DataFrame, blocks: DataFrame, indexed_at) -> DataFrame:
-    raw = L.raw_logs(logs, blocks, indexed_at=indexed_at)
-    return raw.drop("id")
+    counts = merge_logs(in_range, blocks, store, run_at, batch_tag) if from_block <= to_block else {"stored": 0, "raw": 0, "rejected": 0}
+    return {"from_block": from_block, "to_block": to_block, **counts}
 
 
 def read_purchases(store: TableStore) -> DataFrame:
-    return store.read(PURCHASES, schemas.PURCHASES)
+    return store.parts.read(PURCHASES, schemas.PURCHASES)
 
 
 def read_raw_logs(store: TableStore) -> DataFrame:
-    return store.read(RAW_LOGS, schemas.RAW_LOGS)
+    return store.parts.read(RAW_LOGS, schemas.RAW_LOGS)
 
 
 def read_rejected(store: TableStore) -> DataFrame:
     cols = [f.name for f in schemas.REJECTED_LOGS.fields]
-    return store.read(REJECTED, REJECTED_STORED).select(*cols)
+    return store.parts.read(REJECTED, REJECTED_STORED).select(*cols)
 
 
 def ingest_logs_batch(
@@ -214,8 +208,8 @@ def backfill_block_ranges(
     """Ingest [start, head] in ``width``-block ranges and report every range.
 
     All ranges are one ingestion, since a Spark job for each would take far longer
-    than the work. raw_logs, from which the next start is taken, is written last,
-    so an ingestion that breaks off is repeated from the same block. The report is
+    than the work. It publishes all its tables at once, so one that breaks off is
+    repeated from the same block. The report is
     computed by Spark from the logs and the rows this run stored.
     """
     if start is None:
@@ -224,8 +218,8 @@ def backfill_block_ranges(
         head = int(_scalar(logs.agg(F.max("block_number")), -1))
     if start > head:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
-    # A checkpoint, unlike a cache, keeps the keys as they were before the ingestion.
-    before_keys = read_purchases(store).select(*L.KEY).checkpoint()
+    # Parts are never altered once written, so this still reads the state before the ingestion.
+    before_keys = read_purchases(store).select(*L.KEY)
     ingest_logs(spark, logs, blocks, store, start, head)
     stored_now = read_purchases(store).where(F.col("block_number").between(start, head))
     newly = stored_now.join(before_keys, L.KEY, "left_anti")
@@ -277,9 +271,9 @@ BACKFILL_SCHEMA = _schema(
 def rebuild_purchases_from_raw(
     spark: SparkSession, store: TableStore, run_at: _dt.datetime | None = None
 ) -> DataFrame:
-    """Re-derive purchases from stored raw_logs and replace the table as a new version."""
+    """Re-derive purchases from stored raw_logs and replace the whole table at once."""
     raw = read_raw_logs(store)
     decoded = L.decode_raw_logs(raw)
-    purchases = L.purchases_from_decoded(decoded, L.run_time(run_at))
-    store.replace(PURCHASES, purchases, sort_by=["block_number"])
+    purchases = L.purchases_from_decoded(decoded, L.run_time(run_at), with_data=True)
+    store.parts.publish([(PURCHASES, purchases, None)])
     return read_purchases(store)

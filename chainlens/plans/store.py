@@ -4,7 +4,8 @@ A table is a folder ``<root>/<name>`` holding version folders ``v000001``,
 ``v000002``, ... Appends add files to the current version. A full replacement
 writes the next version; Spark's job commit writes ``_SUCCESS`` last, so the
 new version becomes current only when it is complete and readers never see a
-half-written table. Older versions are left in place for recovery.
+half-written table. Older versions are left in place for recovery. Tables that
+grow by block are kept in parts instead (``TableStore.parts``).
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chainlens.plans.parts import PART_BLOCKS, PartedTables
+
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, part_blocks: int = PART_BLOCKS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.parts = PartedTables(self, part_blocks)
 
     # -- file system helpers (Hadoop API, works for any supported scheme) --
 
@@ -29,18 +33,20 @@ class TableStore:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
+    def folders(self, path: str) -> list[str]:
+        """Names of the folders in a folder; none if it does not exist."""
+        fs, p = self._fs_path(path)
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+    def remove(self, path: str) -> None:
+        fs, p = self._fs_path(path)
+        fs.delete(p, True)
+
     def _versions(self, name: str, unfinished: bool = False) -> list[int]:
         """Numbers of the complete versions, or of all that were ever begun."""
-        fs, p = self._fs_path(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith("v") and leaf[1:].isdigit():
-                if unfinished or self._exists(f"{status.getPath().toString()}/_SUCCESS"):
-                    found.append(int(leaf[1:]))
-        return sorted(found)
+        path = f"{self.root}/{name}"
+        begun = [leaf for leaf in self.folders(path) if leaf.startswith("v") and leaf[1:].isdigit()]
+        return sorted(int(leaf[1:]) for leaf in begun if unfinished or self._exists(f"{path}/{leaf}/_SUCCESS"))
 
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"

@@ -293,7 +293,7 @@ def rebuild_purchases_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     store = _store(spark, "rebuild")
     raw = L.raw_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder))
-    store.replace(I.RAW_LOGS, raw, sort_by=["block_number"])
+    store.parts.publish([(I.RAW_LOGS, raw, None)])
     return I.rebuild_purchases_from_raw(spark, store)
 
 

@@ -26,9 +26,6 @@ from chainlens.operators import sales as S
 from chainlens.plans import ingest as I
 from chainlens.plans.store import TableStore
 
-LONG_MIN = -(1 << 63)
-LONG_MAX = (1 << 63) - 1
-
 
 def _committed(store: TableStore, batch_id: int, table: str = I.PROGRESS) -> bool:
     progress = store.read(table, I.PROGRESS_SCHEMA)
@@ -60,7 +57,7 @@ def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks:
         return None
     batch = batch.persist()
     read = batch.count()
-    counts = I.ingest_logs(spark, batch, blocks, store, LONG_MIN, LONG_MAX, batch_tag=batch_id)
+    counts = I.merge_logs(batch, blocks, store, batch_tag=batch_id)
     return batch, read, counts
 
 
