@@ -277,3 +277,16 @@ def rebuild_purchases_from_raw(
     purchases = L.purchases_from_decoded(decoded, L.run_time(run_at), with_data=True)
     store.parts.publish([(PURCHASES, purchases, None)])
     return read_purchases(store)
+
+
+def stored_parts(store: TableStore) -> DataFrame:
+    """Rows and block span of every part that holds raw logs or purchases."""
+    part = store.parts.part("block_number").alias("part")
+    tables = [read_raw_logs(store).select(part, "block_number", F.lit(True).alias("is_raw")),
+              read_purchases(store).select(part, "block_number", F.lit(False).alias("is_raw"))]
+    return tables[0].union(tables[1]).groupBy("part").agg(
+        F.count_if("is_raw").alias("raw_logs"),
+        F.count_if(~F.col("is_raw")).alias("purchases"),
+        F.min("block_number").alias("min_block"),
+        F.max("block_number").alias("max_block"),
+    )

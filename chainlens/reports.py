@@ -7,6 +7,7 @@ tables with their declared schemas and builds one lazy plan over them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.operators import ledger as G
 from chainlens.operators import logs as L
@@ -286,6 +287,19 @@ def backfill_block_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return I.backfill_block_ranges(spark, T.read_logs(spark, folder), T.read_blocks(spark, folder), store)
 
 
+def maintain_log_store(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Merge the logs in several batches, copies of an event in any of them; one row per stored part."""
+    from chainlens.plans import ingest as I
+
+    configure(spark)
+    store = _store(spark, "log-store")
+    logs, blocks = T.read_logs(spark, folder), T.read_blocks(spark, folder)
+    batch = F.pmod(F.xxhash64("transaction_hash", "block_number"), F.lit(batches))
+    for number in range(batches):
+        I.merge_logs(logs.where(batch == number), blocks, store, batch_tag=number)
+    return I.stored_parts(store)
+
+
 def rebuild_purchases_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Store raw_logs from the archive, then re-derive purchases from them alone."""
     from chainlens.plans import ingest as I
@@ -477,8 +491,6 @@ def upsert_buyer_summary(spark: SparkSession, folder: str, batches: int = 4) ->
 
     The last range is merged twice to show that a replayed batch changes nothing.
     """
-    from pyspark.sql import functions as F
-
     from chainlens.plans import exports as E
 
     purchases = _purchases(spark, folder).persist()
