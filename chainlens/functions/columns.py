@@ -32,6 +32,13 @@ def wei_to_eth(wei) -> Column:
     return F.concat(_c(wei).cast("string"), F.lit("E-18")).cast(ETH)
 
 
+def eth_to_wei(eth) -> Column:
+    """Exact wei of an amount of ether, a decimal(38,18) from 0: whole ether and the rest are scaled apart to keep all digits."""
+    whole, unit = F.floor(_c(eth)).cast("decimal(20,0)"), F.lit(Decimal(10**18)).cast("decimal(19,0)")
+    rest = (_c(eth) % F.lit(Decimal(1))).cast("decimal(18,18)")
+    return (whole * unit + (rest * unit).cast("decimal(19,0)")).cast(WEI)
+
+
 def data_word(data, i: int) -> Column:
     """Hex digits of the i-th 32-byte word of an ABI ``data`` string with ``0x``."""
     return F.substring(_c(data), 3 + WORD_DIGITS * i, WORD_DIGITS)

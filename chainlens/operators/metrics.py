@@ -174,12 +174,15 @@ def latency_p95(
 
 
 def latest_panel_values(samples: DataFrame, as_of=None, span_seconds: float = 900.0) -> DataFrame:
-    """Latest present value of the four stat-panel metrics per instance in the time range."""
+    """Latest present value of the four stat-panel metrics per instance in the time range.
+
+    The range ends at ``as_of``, by default the time of the latest such value of any instance.
+    """
     df = present(distinct_samples(samples)).where(
         F.col("metric").isin(CHAIN_HEAD_GAUGE, LAG_GAUGE, EVENTS_COUNTER, BLOCKS_COUNTER)
     )
     if as_of is None:
-        as_of_col = distinct_samples(samples).agg(F.max("ts")).scalar()
+        as_of_col = df.agg(F.max("ts")).scalar()
     else:
         as_of_col = F.lit(as_of).cast("timestamp_ntz")
     lower = as_of_col - F.make_dt_interval(secs=F.lit(span_seconds))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlens.operators import coverage as V
 from chainlens.operators import ledger as G
 from chainlens.operators import logs as L
 from chainlens.operators import metrics as M
@@ -156,6 +157,10 @@ def withdrawal_history(spark: SparkSession, folder: str) -> DataFrame:
     return G.withdrawal_history(*_calls(spark, folder))
 
 
+def daily_store_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return G.daily_store_statement(*_calls(spark, folder), L.block_headers(T.read_blocks(spark, folder)))
+
+
 def reconcile_calls_logs(spark: SparkSession, folder: str) -> DataFrame:
     calls, products = _calls(spark, folder)
     return G.reconcile_calls_logs(calls, products, _purchases(spark, folder))
@@ -205,6 +210,19 @@ def approx_fetch_p95(spark: SparkSession, folder: str) -> DataFrame:
     return P.approx_fetch_p95(_polls(spark, folder))
 
 
+def scrape_poll_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return P.scrape_poll_metrics(_polls(spark, folder))
+
+
+def indexing_delay(spark: SparkSession, folder: str) -> DataFrame:
+    headers = L.block_headers(T.read_blocks(spark, folder))
+    return V.indexing_delay(_purchases(spark, folder), headers, T.read_polls(spark, folder))
+
+
+def plan_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return V.plan_backfill(_polls(spark, folder), _purchases(spark, folder))
+
+
 # ---- metric samples -------------------------------------------------------
 
 
@@ -334,6 +352,16 @@ def ingest_logs_stream(spark: SparkSession, folder: str) -> DataFrame:
     return I.read_purchases(store)
 
 
+def ingest_poll_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log archive into the store, and report the indexer's counters from the recorded passes."""
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "ingest-polls")
+    live.ingest_poll_records(spark, read_stream(spark, folder, "logs"), T.read_blocks(spark, folder), store, checkpoint)
+    return live.poll_record_totals(live.read_poll_records(store))
+
+
 def live_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     from chainlens.sources.streams import read_stream
     from chainlens.streaming import live
@@ -462,6 +490,16 @@ def hourly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return N.hourly_revenue_forecast(_purchases(spark, folder))
 
 
+def buyer_return_forecast(spark: SparkSession, folder: str, cutoff: str | None = None) -> DataFrame:
+    """Forecast from ``cutoff`` (a UTC timestamp), by default 30 days before the last block."""
+    from chainlens.functions.columns import from_epoch
+    from chainlens.operators import insights as N
+
+    purchases = _purchases(spark, folder)
+    last = T.read_blocks(spark, folder).agg(from_epoch(F.max("timestamp")) - F.make_dt_interval(days=F.lit(30))).scalar()
+    return N.buyer_return_forecast(purchases, last if cutoff is None else F.lit(cutoff).cast("timestamp_ntz"))
+
+
 def fetch_latency_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     from chainlens.operators import insights as N
 
@@ -486,6 +524,13 @@ def export_daily_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return E.export_daily_partitions(purchases, f"{new_run_dir(spark, 'export')}/purchases_by_day")
 
 
+def refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the sales reports in a fresh store; returns their control totals."""
+    from chainlens.plans.refresh import refresh_reports as refresh
+
+    return refresh(_store(spark, "reports"), _purchases(spark, folder), T.read_products(spark, folder))
+
+
 def upsert_buyer_summary(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """Merge decoded purchases into the buyer summary in consecutive block ranges.
 

@@ -13,15 +13,19 @@ is already recorded is skipped when the stream replays it after a restart.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from chainlens import schemas
 from chainlens.operators import ledger as G
+from chainlens.operators import logs as L
 from chainlens.operators import metrics as M
+from chainlens.operators import polls as P
 from chainlens.operators import sales as S
 from chainlens.plans import ingest as I
 from chainlens.plans.store import TableStore
@@ -82,6 +86,64 @@ def ingest_logs_stream(
     return run_stream(logs_stream, handle, checkpoint, available_now)
 
 
+POLL_RECORDS = "poll_records"
+STORED_POLLS = StructType([*schemas.POLLS.fields, StructField("batch_id", LongType(), True)])
+
+
+def ingest_poll_records(
+    spark: SparkSession,
+    logs_stream: DataFrame,
+    blocks: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    instance: str = "indexer",
+    available_now: bool = True,
+):
+    """Ingest streamed logs and record every micro-batch as a pass of the poll loop.
+
+    The record is written last and names its micro-batch, so a batch that is repeated after a
+    failure leaves one record. Each start of this function is a run of its own. The poll reports
+    take the records as they take ``polls``.
+    """
+    highest = lambda rows, name: rows.agg(F.max(name)).first()[0]
+    run_id = (highest(read_poll_records(store), "run_id") or 0) + 1
+    header = highest(blocks, "block_number") or 0
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = store.read(POLL_RECORDS, STORED_POLLS)
+        if records.where(F.col("batch_id") == batch_id).take(1):
+            return
+        began, clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), time.perf_counter()
+        batch = batch.persist()
+        top, events = batch.agg(F.max("block_number"), F.count(F.lit(1))).first()[0], L.store_logs(batch).count()
+        fetched = time.perf_counter()
+        if top is not None:
+            read_to = highest(records, "to_block")
+            I.merge_logs(batch, blocks, store, batch_tag=batch_id)
+            written = time.perf_counter() - fetched if events else None
+            start, end = 0 if read_to is None else read_to + 1, max(top, -1 if read_to is None else read_to)
+            record = (instance, run_id, began, max(header, end), start, end, events, fetched - clock, written, batch_id)
+            store.append(POLL_RECORDS, spark.createDataFrame([record], STORED_POLLS).coalesce(1))
+        batch.unpersist()
+
+    return run_stream(logs_stream, handle, checkpoint, available_now)
+
+
+def read_poll_records(store: TableStore) -> DataFrame:
+    return store.read(POLL_RECORDS, schemas.POLLS)
+
+
+def poll_record_totals(records: DataFrame) -> DataFrame:
+    """The final counters of all runs added up, and the highest of each gauge; one row."""
+    totals = ["events_indexed_total", "blocks_processed_total"]
+    runs = P.poll_counters(records).groupBy(*P.RUN).agg(*[F.max(name).alias(name) for name in totals])
+    gauges = P.poll_gauges(records)
+    return runs.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in totals],
+        *[F.first(gauges.agg(F.max(name)).scalar()).alias(name) for name in ("chain_head", "current_block")],
+    )
+
+
 def _touched_refresh(store: TableStore, view: str, schema, fresh: DataFrame, key: list[str]) -> None:
     """Replace the rows of ``view`` whose ``key`` appears in ``fresh``."""
     current = store.read(view, schema)
