@@ -20,6 +20,7 @@ from chainlens.operators.sequence import block_bucket, dense_ids
 from chainlens.schemas import WEI
 
 KEY = ["transaction_hash", "log_index"]
+ADDRESS = r"^0x[0-9a-f]{40}\z"
 LOG_COLUMNS = ["block_number", "transaction_hash", "log_index", "address", "topics", "data"]
 
 # Quarantine reasons, in the order they are tested.
@@ -138,16 +139,19 @@ def decode_purchases(
     to_block: int | None = None,
     with_ids: bool = True,
     id_start: int | Column = 0,
+    checksums: bool = True,
 ) -> DataFrame:
     """The purchases table: one typed row per decodable store purchase event.
 
     ``id`` numbers rows densely from ``id_start + 1`` in (block_number,
     log_index, transaction_hash) order; ``with_ids=False`` skips that step for
-    reports that do not show ids.
+    reports that do not show ids. ``checksums=False`` leaves buyer addresses in
+    lower case: reports that group by buyer need no Python then, or only for their
+    result (see ``with_checksums``).
     """
     classified = classify_store_logs(store_logs(logs, from_block, to_block), blocks)
     ok = classified.where(F.col("reason").isNull())
-    return purchases_from_decoded(ok, indexed_at, with_ids, id_start)
+    return purchases_from_decoded(ok, indexed_at, with_ids, id_start, checksums=checksums)
 
 
 def purchases_from_decoded(
@@ -156,6 +160,7 @@ def purchases_from_decoded(
     with_ids: bool = True,
     id_start: int | Column = 0,
     with_data: bool = False,
+    checksums: bool = True,
 ) -> DataFrame:
     """Shape decodable, decoded log rows into the purchases table (one row per key).
 
@@ -163,9 +168,9 @@ def purchases_from_decoded(
     """
     payload = ["buyer_lower", "product_id", "price_wei", "quantity", "event_timestamp"]
     kept = _first_copy(ok, payload)
-    eip55 = checksum_udf()
+    buyer = F.col("buyer_lower")
     purchases = kept.select(
-        eip55(F.col("buyer_lower")).alias("buyer_address"),
+        (checksum_udf()(buyer) if checksums else F.when(buyer.rlike(ADDRESS), buyer)).alias("buyer_address"),
         "product_id",
         F.col("price_wei").cast(WEI).alias("price_wei"),
         "quantity",
@@ -204,6 +209,11 @@ def purchases_from_decoded(
     )
 
 
+def with_checksums(buyers: DataFrame) -> DataFrame:
+    """Turn lower-case buyer addresses into their EIP-55 form."""
+    return buyers.withColumn("buyer_address", checksum_udf()(F.col("buyer_address")))
+
+
 def raw_logs(
     logs: DataFrame,
     blocks: DataFrame,
@@ -281,5 +291,5 @@ def checksum_addresses(logs: DataFrame) -> DataFrame:
     """
     store = store_logs(logs).where(F.coalesce(F.size("topics"), F.lit(0)) >= 2)
     lowered = store.select(C.topic_to_address(F.get(F.col("topics"), 1)).alias("address_lower"))
-    distinct = lowered.where(F.col("address_lower").rlike("^0x[0-9a-f]{40}$")).distinct()
+    distinct = lowered.where(F.col("address_lower").rlike(ADDRESS)).distinct()
     return distinct.select("address_lower", checksum_udf()(F.col("address_lower")).alias("checksum_address"))

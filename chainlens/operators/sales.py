@@ -86,7 +86,11 @@ def buyer_totals(purchases: DataFrame) -> DataFrame:
 
 def buyer_activity(purchases: DataFrame) -> DataFrame:
     """Per buyer totals, highest spend first."""
-    return buyer_totals(purchases).orderBy(F.desc("total_spent_wei"), "buyer_address")
+    return by_spend(buyer_totals(purchases))
+
+
+def by_spend(totals: DataFrame) -> DataFrame:
+    return totals.orderBy(F.desc("total_spent_wei"), "buyer_address")
 
 
 def hourly_activity(purchases: DataFrame) -> DataFrame:

@@ -19,9 +19,10 @@ from chainlens.session import configure
 from chainlens.sources import tables as T
 
 
-def _purchases(spark: SparkSession, folder: str, with_ids: bool = False) -> DataFrame:
+def _purchases(spark: SparkSession, folder: str, with_ids: bool = False, checksums: bool = True) -> DataFrame:
     configure(spark)
-    return L.decode_purchases(T.read_logs(spark, folder), T.read_blocks(spark, folder), with_ids=with_ids)
+    logs, blocks = T.read_logs(spark, folder), T.read_blocks(spark, folder)
+    return L.decode_purchases(logs, blocks, with_ids=with_ids, checksums=checksums)
 
 
 # ---- decoding -------------------------------------------------------------
@@ -68,7 +69,7 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def buyer_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return S.buyer_activity(_purchases(spark, folder))
+    return S.by_spend(L.with_checksums(S.buyer_totals(_purchases(spark, folder, checksums=False))))
 
 
 def hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +93,11 @@ def top_buyers_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    return S.daily_active_buyers(_purchases(spark, folder))
+    return S.daily_active_buyers(_purchases(spark, folder, checksums=False))
 
 
 def buyer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return S.buyer_cohorts(_purchases(spark, folder))
+    return S.buyer_cohorts(_purchases(spark, folder, checksums=False))
 
 
 def busiest_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +164,7 @@ def daily_store_statement(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_calls_logs(spark: SparkSession, folder: str) -> DataFrame:
     calls, products = _calls(spark, folder)
-    return G.reconcile_calls_logs(calls, products, _purchases(spark, folder))
+    return G.reconcile_calls_logs(calls, products, _purchases(spark, folder, checksums=False))
 
 
 # ---- indexer polls --------------------------------------------------------
@@ -466,7 +467,7 @@ def foreign_logs_summary(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_buyers(spark: SparkSession, folder: str) -> DataFrame:
     from chainlens.operators import approx as A
 
-    return A.approx_daily_buyers(_purchases(spark, folder))
+    return A.approx_daily_buyers(_purchases(spark, folder, checksums=False))
 
 
 def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,9 +496,10 @@ def buyer_return_forecast(spark: SparkSession, folder: str, cutoff: str | None =
     from chainlens.functions.columns import from_epoch
     from chainlens.operators import insights as N
 
-    purchases = _purchases(spark, folder)
+    purchases = _purchases(spark, folder, checksums=False)
     last = T.read_blocks(spark, folder).agg(from_epoch(F.max("timestamp")) - F.make_dt_interval(days=F.lit(30))).scalar()
-    return N.buyer_return_forecast(purchases, last if cutoff is None else F.lit(cutoff).cast("timestamp_ntz"))
+    cutoff = last if cutoff is None else F.lit(cutoff).cast("timestamp_ntz")
+    return L.with_checksums(N.buyer_return_forecast(purchases, cutoff))
 
 
 def fetch_latency_anomalies(spark: SparkSession, folder: str) -> DataFrame:
