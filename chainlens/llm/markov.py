@@ -15,12 +15,14 @@ def grams(text: Column, size: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * size}))"), F.lit(1))
 
 
-def fit_ratio(samples: DataFrame, alphabet: str, size: int) -> DataFrame:
+def fit_ratio(samples: DataFrame, alphabet: str, size: int, doubt: float = 0.0) -> DataFrame:
     """The log ratio of two variable-order Markov models for every possible gram.
 
     ``samples`` has a gram of ``size`` characters of ``alphabet`` and a boolean ``positive`` on each
     row. Each model predicts a gram's last character from all characters before it; where a context
-    is rare, the prediction leans on that of shorter contexts, down to a uniform one. Returns gram
+    is rare, the prediction leans on that of shorter contexts, down to a uniform one. ``doubt`` is a
+    share of characters that the other samples' model leaves to chance in every context, which bounds
+    what a single gram unlike these samples can say for the positive side. Returns gram
     and ratio, positive where the positive samples' model is likelier. It always has
     len(alphabet) ** size rows, so its size is known whatever the samples hold.
     """
@@ -37,5 +39,7 @@ def fit_ratio(samples: DataFrame, alphabet: str, size: int) -> DataFrame:
             both = F.substring("gram", size - order, order + 1)
             here = F.sum(count).over(W.partitionBy(both))
             likelihood = (here + BACKOFF_WEIGHT * likelihood) / (F.sum(count).over(W.partitionBy(context)) + BACKOFF_WEIGHT)
+        if not side:
+            likelihood = (1 - doubt) * likelihood + doubt / n
         ratio = ratio + sign * F.log(likelihood)
     return table.select("gram", ratio.alias("ratio"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm.markov import fit_ratio, grams
@@ -10,9 +12,11 @@ from chainlens.llm.markov import fit_ratio, grams
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Strings long enough to be judged by their characters, and the words that ordinary ones are like.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z_]{8,}"
+#: Strings long enough to be judged by their characters. A name and the value after its = are two; base64 ends in up to two =.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+(?:={1,2}+(?![A-Za-z0-9+/_=-]))?"
+#: Strings whose characters stand for ordinary ones, if shorter than ``ORDINARY_END``, as few keys are.
+ORDINARY = r"[A-Za-z0-9+/_-]{6,}"
+ORDINARY_END = 20
 LEAST_ASSIGNED = 6
 
 #: Kinds in the order in which spans that start at one place are listed.
@@ -20,6 +24,14 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MASK = "[SECRET]"
 
+#: Characters of each kind of random string: hexadecimal, small letters, letters, those with digits, and two forms of base64.
+_RANDOM = [
+    "0123456789abcdef", ALPHABET[:26], ALPHABET[:52], ALPHABET[:26] + ALPHABET[52:62], ALPHABET[26:62], ALPHABET[:62],
+    ALPHABET[:64], ALPHABET[:62] + "_-",
+]
+_SAMPLES = 3000  # made-up strings of each kind
+_DOUBT = 0.1  # share of characters in ordinary strings that the words of the texts do not foretell
+
 _SPANS = "array<struct<start: int, kind: int, end: int, text: string>>"
 
 
@@ -55,43 +67,57 @@ def _with_spans(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_open", F.filter("_open", apart))
 
 
+def _made_up(spark: SparkSession, letters: str, end: str = "") -> DataFrame:
+    """Strings of 32 characters drawn evenly from ``letters`` by hash, the same ones each time."""
+    draw = lambda i: F.substring(F.lit(letters), (F.pmod(F.xxhash64("id", i, F.lit(letters)), F.lit(len(letters))) + 1).cast("int"), F.lit(1))
+    return spark.range(_SAMPLES).select(F.concat(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(32)), draw), ""), F.lit(end)).alias("text"))
+
+
 def _random_ratio(docs: DataFrame) -> str:
-    """Log ratios of the random strings' model to the ordinary words', listed by pair of characters.
+    """Log ratios of the random strings' model to the ordinary strings', listed by pair of characters.
 
-    Labelled samples: values that stand where secrets stand are random strings, words of letters are
-    ordinary. Both are taken from all texts. There is a number for each pair of the alphabet, 4,489
-    in all, so they can go into the query as a constant.
+    Labelled samples: random strings are made up, as many of each kind, so that no kind of key is
+    strange to the model because the texts hold few of it. Ordinary strings are the shorter ones of
+    all texts, also in capitals, joined as in paths and names, and made-up numbers and ruled lines.
+    There is a number for each pair of the alphabet, 4,489 in all, so they can go into the query as a
+    constant.
     """
-    fixed = _with_spans(docs.select("text")).select(F.explode("_fixed").alias("span")).select(_value(F.col("span")).alias("text"))
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("text"))
+    spark = docs.sparkSession
+    random = reduce(DataFrame.union, [_made_up(spark, letters, "==" if "+" in letters else "") for letters in _RANDOM])
+    strings = F.filter(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)), lambda text: F.length(text) < ORDINARY_END)
+    joint = F.substring(F.lit("/_-"), F.length("text") % 3 + 1, F.lit(1))
+    joined = F.array(F.concat(joint, "text", joint), F.concat(joint, F.upper("text"), joint))
+    words = docs.select(F.explode(strings).alias("text")).select(F.explode(joined).alias("text"))
+    lines = [_made_up(spark, letter) for letter in "+/_=-"]
+    ordinary = reduce(DataFrame.union, [words, _made_up(spark, "0123456789"), *lines])
     pairs = lambda rows, positive: rows.select(F.explode(grams(F.col("text"), 2)).alias("gram"), F.lit(positive).alias("positive"))
-    samples = pairs(fixed, True).union(pairs(words, False))
-    samples = samples.where(F.col("gram").rlike("^[A-Za-z0-9+/_=-]{2}$"))
+    samples = pairs(random, True).union(pairs(ordinary, False))
     place = F.instr(F.lit(ALPHABET), F.substring("gram", 1, 1)) * 100 + F.instr(F.lit(ALPHABET), F.substring("gram", 2, 1))
     listed = F.array_sort(F.collect_list(F.struct(place.alias("place"), F.round("ratio", 3).cast("string").alias("ratio"))))
-    return fit_ratio(samples, ALPHABET, 2).agg(F.concat_ws(",", F.transform(listed, lambda pair: pair["ratio"]))).first()[0]
+    ratios = fit_ratio(samples, ALPHABET, 2, doubt=_DOUBT)
+    return ratios.agg(F.concat_ws(",", F.transform(listed, lambda pair: pair["ratio"]))).first()[0]
 
 
-def _mean_ratio(text: Column, ratios: str) -> Column:
-    """The mean log ratio over a string's pairs of characters; above 0 it looks random."""
+def _total_ratio(text: Column, ratios: str) -> Column:
+    """The sum of the log ratios of a string's pairs of characters; above 0 it looks random."""
     table = F.split(F.lit(ratios), ",").cast("array<double>")
     place = lambda letter: F.instr(F.lit(ALPHABET), letter) - 1
     ratio = lambda pair: F.get(table, place(F.substring(pair, 1, 1)) * len(ALPHABET) + place(F.substring(pair, 2, 1)))
-    return F.aggregate(grams(text, 2), F.lit(0.0), lambda total, pair: total + ratio(pair)) / (F.length(text) - 1)
+    return F.aggregate(grams(text, 2), F.lit(0.0), lambda total, pair: total + ratio(pair))
 
 
-def find_secrets(docs: DataFrame, least_ratio: float = 1.0) -> DataFrame:
+def find_secrets(docs: DataFrame, least_ratio: float = 10.0) -> DataFrame:
     """Add ``secrets``: spans (start, kind, end, text) of secrets in each text, in order.
 
     kind is an index into ``KINDS``; positions are characters from 0, ends exclusive. The first
     three kinds are found by their form: the text around an assigned value, access keys, and long
     hexadecimal numbers. Other strings of 20 or more characters are added where a Markov model of
-    random strings beats one of ordinary words by ``least_ratio`` per character. Both models are
-    trained on all texts first, so the texts are read twice; nothing but counts is shuffled. A null
-    text has no secrets. Every row is returned; a column named secrets is replaced.
+    random strings beats one of ordinary strings by ``least_ratio``, the log of how many times likelier
+    it makes the whole string. The ordinary strings' model is trained on all texts first, so the texts
+    are read twice; nothing but counts is shuffled. A null text has no secrets. Every row is returned; a column named secrets is replaced.
     """
     ratios = _random_ratio(docs)
-    random = F.filter("_open", lambda span: _mean_ratio(span["text"], ratios) >= least_ratio)
+    random = F.filter("_open", lambda span: _total_ratio(span["text"], ratios) >= least_ratio)
     return _with_spans(docs).withColumn("secrets", F.array_sort(F.concat("_fixed", random))).drop("_fixed", "_open")
 
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,22 @@ def test_secrets_match_python_patterns_and_are_masked(spark, data_root):
     assert masked[5] == f"key {MASK} end" and masked[1] is None and masked[4] == f"é {MASK} AKIA12 {MASK}"
 
 
+def test_random_strings_of_every_kind_are_secrets(spark, data_root):
+    """Held-out strings, made up for the test, among ordinary texts."""
+    draw, letters, digits = random.Random(7), string.ascii_letters, string.digits
+    kinds = {"letters": letters, "base62": letters + digits, "base64": letters + digits + "+/", "small": string.ascii_lowercase}
+    made = [(kind, "".join(draw.choices(chars, k=32))) for kind, chars in kinds.items() for _ in range(200)]
+    plain = ["client_access_key", "/usr/local/lib/python3/site", "-" * 40, "4111222233334444555566667777", "INTERNATIONALIZATION"]
+    rows = [(-1 - i, f"client_access_key={text} end") for i, (_, text) in enumerate(made)]
+    rows += [(-5000, "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"), (-5001, " ".join(plain))]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    found = {r.doc_id: [s.text for s in r.secrets if s.kind == 3] for r in find_secrets(docs.union(spark.createDataFrame(rows, docs.schema))).collect()}
+    hits = Counter(kind for i, (kind, text) in enumerate(made) if found[-1 - i] == [text])
+    assert all(hits[kind] >= 196 for kind in kinds), hits
+    assert found[-5000] == [rows[-2][1]] and found[-5001] == []
+    assert not any(spans for doc_id, spans in found.items() if doc_id >= 0)
+
+
 def test_quality_counts_match_brute_force(odd_docs):
     for row in judge_quality(odd_docs).collect():
         words, lines, seen, repeats = WORD.findall(row.text or ""), (row.text or "").split("\n"), set(), 0
