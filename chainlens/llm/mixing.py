@@ -48,11 +48,28 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copi
     Returns doc_id, source, size, source_size, target, copies (an array of words and finish_time of
     each copy taken) and taken, the words of all copies. Other columns are not read. The result does
     not depend on how the rows are partitioned. A null text has no words, and a document without
-    words is never taken. Rows with the same doc_id and source follow one another.
+    words is never taken. Rows with the same doc_id and source follow one another, and so do
+    rows without a doc_id that have the same text and source.
     """
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("source"))
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("order"))
-    sized = sized.withColumn("bucket", F.shiftright("order", 64 - _BUCKET_BITS)).checkpoint()
+    queued = _queue(_sized(docs, seed).checkpoint(), weights, most_copies)
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
+    return queued.select("doc_id", "source", "size", "source_size", "target", "copies", taken.alias("taken"))
+
+
+def _sized(docs: DataFrame, seed: int, *carried: Column) -> DataFrame:
+    """Size and place in the shuffled order of each document, with columns to carry along.
+
+    Documents without a doc_id are placed by their text, so they spread over the order too.
+    """
+    name = lambda column: F.xxhash64(F.lit(seed), F.col(column), F.col("source"))
+    order = F.when(F.col("doc_id").isNull(), name("text")).otherwise(name("doc_id"))
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("order"), *carried)
+    return sized.withColumn("bucket", F.shiftright("order", 64 - _BUCKET_BITS))
+
+
+def _queue(sized: DataFrame, weights: tuple[int, ...], most_copies: int) -> DataFrame:
+    """Add source_size, target and copies to each row of ``_sized``; carried columns settle ties."""
+    carried = sized.columns[4:-1]
 
     # A large source is cut into buckets; words queued in earlier buckets come from their totals.
     buckets = sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
@@ -63,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copi
     starts = b.join(c, F.col("b.source").eqNullSafe(F.col("c.source"))).select("b.source", "bucket", "earlier", "source_size", "target").alias("s")
     queued = a.join(starts, F.col("a.source").eqNullSafe(F.col("s.source")) & (F.col("a.bucket") == F.col("s.bucket")))
 
-    in_bucket = W.partitionBy("a.source", "a.bucket").orderBy("order", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    in_bucket = W.partitionBy("a.source", "a.bucket").orderBy("order", "doc_id", "size", *carried).rowsBetween(W.unboundedPreceding, -1)
     queued = queued.withColumn("start", F.col("earlier") + F.coalesce(F.sum("size").over(in_bucket), F.lit(0)))
 
     def copy(n: int) -> Column:
@@ -72,22 +89,24 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copi
         return F.struct(words.alias("words"), F.try_divide(start + F.col("size"), "target").alias("finish_time"))
 
     copies = F.filter(F.array(*map(copy, range(most_copies))), lambda c: c["words"] > 0)
-    queued = queued.withColumn("copies", copies)
-    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
-    return queued.select("doc_id", "a.source", "size", "source_size", "target", "copies", taken.alias("taken"))
+    return queued.select("doc_id", "a.source", "size", "source_size", "target", copies.alias("copies"), *carried)
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copies: int = 3, seed: int = 0
+) -> DataFrame:
     """The mix itself: rows of ``docs`` as often as taken, in the order of their finish times.
 
     The last copy of a source may be cut; its words are then joined by single spaces and n_chars,
     where there is such a column, is counted anew. Takes the options of ``mix_sources``.
+    Each row carries its own copies, so rows may share a doc_id or have none.
     """
-    taken = mix_sources(docs, **options).select(F.col("doc_id").alias("_id"), "size", F.explode("copies").alias("copy")).distinct()
+    queued = _queue(_sized(docs, seed, F.struct(*docs.columns).alias("document")), weights, most_copies)
+    rows = queued.select("document.*", F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
     words = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    whole = F.col("copy.words") == F.col("size")
-    text = F.when(whole, F.col("text")).otherwise(F.concat_ws(" ", F.slice(words, F.lit(1), F.col("copy.words").cast("int"))))
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("text", text)
+    whole = F.col("_copy.words") == F.col("_size")
+    text = F.when(whole, F.col("text")).otherwise(F.concat_ws(" ", F.slice(words, F.lit(1), F.col("_copy.words").cast("int"))))
+    rows = rows.withColumn("text", text)
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")))
-    return rows.orderBy("copy.finish_time", "doc_id").select(*docs.columns)
+    return rows.orderBy("_copy.finish_time", "doc_id").select(*docs.columns)

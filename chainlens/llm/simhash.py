@@ -154,6 +154,17 @@ def _search_shards(reach: int):
     return pairs
 
 
+def _close_nodes(nodes: DataFrame, distance: int) -> DataFrame:
+    """Node and component of the nodes (fingerprint, node) that chains of close fingerprints connect."""
+    links = (
+        nodes.select(F.explode(_shard_keys(distance)).alias("shard"), "fingerprint", "node")
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_search_shards(distance), "a long, b long")
+    )
+    return connected_components(links)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group documents that chains of fingerprints with at most ``distance`` differing bits connect.
 
@@ -165,14 +176,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     """
     prints = docs.select(F.col("doc_id").cast("long"), fingerprint(F.col("text"), shingle).alias("fingerprint")).checkpoint()
     nodes = prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    links = (
-        nodes.select(F.explode(_shard_keys(distance)).alias("shard"), "fingerprint", "node")
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(_search_shards(distance), "a long, b long")
-    )
     groups = (
-        nodes.join(connected_components(links), "node", "left")
+        nodes.join(_close_nodes(nodes, distance), "node", "left")
         .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     )
     return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_copies(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """Keep one row of each group that chains of close fingerprints connect.
+
+    It is the one with the smallest doc_id; rows without a doc_id come last. Rows are told apart by
+    doc_id and text, so different texts under one doc_id, or under none, are grouped by what they say.
+    """
+    keys = {"_key": F.xxhash64("doc_id", "text"), "_key2": F.xxhash64(F.lit(1), "text", "doc_id")}
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key", "_key2")
+    prints = docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint"), *[key.alias(name) for name, key in keys.items()])
+    firsts = prints.groupBy("fingerprint").agg(F.min(place).alias("first")).withColumn("node", F.col("fingerprint")).checkpoint()
+    groups = firsts.join(_close_nodes(firsts, distance), "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    kept = docs.withColumns(keys).join(groups.select("first._key", "first._key2"), ["_key", "_key2"], "left_semi")
+    return kept.groupBy("_key", "_key2").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")

@@ -15,7 +15,7 @@ from chainlens.llm.packing import pack_documents
 from chainlens.llm.quality_rules import judge_quality
 from chainlens.llm.queries import tokenizer_path
 from chainlens.llm.secret_scan import mask_secrets
-from chainlens.llm.simhash import near_duplicates
+from chainlens.llm.simhash import without_near_copies
 from chainlens.session import new_run_dir
 
 
@@ -26,8 +26,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with nearly equal fingerprints, keep the one with the smallest doc_id."""
-    copies = near_duplicates(docs, shingle=4, distance=4).where("doc_id != component_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_near_copies(docs, shingle=4, distance=4)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

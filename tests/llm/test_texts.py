@@ -21,7 +21,7 @@ from chainlens.llm.quality_classifier import classify_quality
 from chainlens.llm.quality_rules import judge_quality
 from chainlens.llm.repeated_passages import remove_repeated_passages
 from chainlens.llm.secret_scan import KINDS, MASK, find_secrets, mask_secrets
-from chainlens.llm.simhash import VantageTree, near_duplicates
+from chainlens.llm.simhash import VantageTree, near_duplicates, without_near_copies
 from chainlens.llm.top_k import exact_top_k, quantize
 from chainlens.llm.url_filter import filter_urls
 
@@ -164,6 +164,17 @@ def test_mixed_documents_hold_the_words_taken(spark, data_root):
     assert mixed.agg(F.sum(word_count(F.col("text")))).first()[0] == mix_sources(docs).agg(F.sum("taken")).first()[0]
 
 
+def test_rows_may_share_a_doc_id_or_have_none(spark):
+    near = " ".join(f"w{i}" for i in range(400))
+    texts = {name: " ".join(f"{name}{i * i}" for i in range(60)) for name in "abcd"}
+    rows = [(1, near), (1, near), (2, near + " end"), (None, near), (3, texts["a"]), (3, texts["b"]), (None, texts["c"]), (None, texts["c"]), (None, texts["d"])]
+    docs = spark.createDataFrame([(doc_id, text, "s") for doc_id, text in rows], "doc_id long, text string, source string")
+    kept = sorted((str(r.doc_id), r.text) for r in without_near_copies(docs).collect())
+    assert kept == sorted([("1", near), ("3", texts["a"]), ("3", texts["b"]), ("None", texts["c"]), ("None", texts["d"])])
+    mixed = Counter((r.doc_id, r.text) for r in mixed_documents(docs).collect())
+    assert mixed == Counter(rows)
+
+
 def test_tokens_equal_the_tokenizer_file():
     import os
 
