@@ -12,8 +12,8 @@ from chainlens.llm.markov import fit_ratio, grams
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-#: Strings long enough to be judged by their characters. A name and the value after its = are two; base64 ends in up to two =.
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}+(?:={1,2}+(?![A-Za-z0-9+/_=-]))?"
+#: Strings judged by their characters, if as long as the shortest value assigned. A name and the value after its = are two; base64 ends in up to two =.
+CANDIDATE = r"[A-Za-z0-9+/_-]{6,}+(?:={1,2}+(?![A-Za-z0-9+/_=-]))?"
 #: Strings whose characters stand for ordinary ones, if shorter than ``ORDINARY_END``, as few keys are.
 ORDINARY = r"[A-Za-z0-9+/_-]{6,}"
 ORDINARY_END = 20
@@ -55,16 +55,29 @@ def _value(span: Column) -> Column:
     return F.when(span["kind"] == 0, F.regexp_extract(span["text"], ASSIGN, 2)).otherwise(span["text"])
 
 
+def _blank(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all else stays where it is."""
+    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def add(state: Column, span: Column) -> Column:
+        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        between = F.substring(text, state["at"] + 1, start - state["at"])
+        return F.struct(end.alias("at"), F.concat(state["text"], between, F.repeat(F.lit(" "), end - start)).alias("text"))
+
+    rest = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), state, add, rest)).otherwise(text)
+
+
 def _with_spans(docs: DataFrame) -> DataFrame:
-    """Add ``_found``: spans of the three fixed forms, and of the candidates outside them."""
-    patterns = (ASSIGN, ACCESS, HEX, CANDIDATE)
+    """Add ``_fixed``, spans of the three fixed forms, and ``_open``, candidates in what these leave."""
     text = F.coalesce("text", F.lit(""))
-    docs = docs.withColumns({f"_match_{i}": F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for i, pattern in enumerate(patterns)})
-    spans = [_spans(text, pattern, F.col(f"_match_{i}"), i) for i, pattern in enumerate(patterns)]
+    docs = docs.withColumns({f"_match_{i}": F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for i, pattern in enumerate((ASSIGN, ACCESS, HEX))})
+    spans = [_spans(text, pattern, F.col(f"_match_{i}"), i) for i, pattern in enumerate((ASSIGN, ACCESS, HEX))]
     spans[0] = F.filter(spans[0], lambda span: F.length(_value(span)) >= LEAST_ASSIGNED)
-    docs = docs.withColumns({"_fixed": F.concat(*spans[:3]), "_open": spans[3]}).drop(*[f"_match_{i}" for i in range(4)])
-    apart = lambda span: ~F.exists("_fixed", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-    return docs.withColumn("_open", F.filter("_open", apart))
+    docs = docs.withColumn("_fixed", F.concat(*spans)).withColumn("_left", _blank(text, F.col("_fixed")))
+    docs = docs.withColumn("_match_3", F.regexp_extract_all("_left", F.lit(CANDIDATE), F.lit(0)))
+    docs = docs.withColumn("_open", _spans(F.col("_left"), CANDIDATE, F.col("_match_3"), 3))
+    return docs.drop("_left", *[f"_match_{i}" for i in range(4)])
 
 
 def _made_up(spark: SparkSession, letters: str, end: str = "") -> DataFrame:
@@ -111,7 +124,7 @@ def find_secrets(docs: DataFrame, least_ratio: float = 10.0) -> DataFrame:
 
     kind is an index into ``KINDS``; positions are characters from 0, ends exclusive. The first
     three kinds are found by their form: the text around an assigned value, access keys, and long
-    hexadecimal numbers. Other strings of 20 or more characters are added where a Markov model of
+    hexadecimal numbers. Of what these leave, strings are added where a Markov model of
     random strings beats one of ordinary strings by ``least_ratio``, the log of how many times likelier
     it makes the whole string. The ordinary strings' model is trained on all texts first, so the texts
     are read twice; nothing but counts is shuffled. A null text has no secrets. Every row is returned; a column named secrets is replaced.

@@ -122,6 +122,16 @@ def test_random_strings_of_every_kind_are_secrets(spark, data_root):
     assert not any(spans for doc_id, spans in found.items() if doc_id >= 0)
 
 
+def test_secrets_beside_others_and_short_ones_are_masked(spark, data_root):
+    """All keys are made up for the test."""
+    key, short = "q8ZtL3vXw0RkYb5NfUe7JcHs2PmGa9DxToV4iKQy", "Zx9qP7vLm2Qw8RtY"
+    texts = [f"é AKIA{'B2' * 8}/{key} end", f"{'0a1b' * 8}-{key[:24]} end", f"pin {short} end", f"token=abcdefgh {short}"]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    docs = docs.union(spark.createDataFrame([(-i, text) for i, text in enumerate(texts, 1)], docs.schema))
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).where("doc_id < 0").collect()}
+    assert [masked[-i] for i in range(1, 5)] == [f"é {MASK}{MASK} end", f"{MASK}{MASK} end", f"pin {MASK} end", f"{MASK} {MASK}"]
+
+
 def test_quality_counts_match_brute_force(odd_docs):
     for row in judge_quality(odd_docs).collect():
         words, lines, seen, repeats = WORD.findall(row.text or ""), (row.text or "").split("\n"), set(), 0
