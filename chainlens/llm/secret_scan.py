@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,15 +36,16 @@ _DOUBT = 0.1  # share of characters in ordinary strings that the words of the te
 _SPANS = "array<struct<start: int, kind: int, end: int, text: string>>"
 
 
-def _spans(text: Column, pattern: str, found: Column, kind: int) -> Column:
-    """Where each match stands, from the lengths of the matches and of the text between them."""
+def _spans(text: Column, pattern: str, found: Column, kind: int, wanted: Callable[[Column], Column] = lambda text: F.lit(True)) -> Column:
+    """Where each wanted match stands, from the lengths of the matches and of the text between them."""
     state = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["between"])
         end = start + F.length(part["found"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["found"].alias("text"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        spans = F.when(wanted(part["found"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
 
     between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
     parts = F.arrays_zip(found.alias("found"), between.alias("between"))
@@ -68,16 +70,18 @@ def _blank(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), state, add, rest)).otherwise(text)
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
-    """Add ``_fixed``, spans of the three fixed forms, and ``_open``, candidates in what these leave."""
+def _with_spans(docs: DataFrame, ratios: str, least_ratio: float) -> DataFrame:
+    """Add ``_fixed``, spans of the three fixed forms, and ``_open``, random strings in what these leave."""
     text = F.coalesce("text", F.lit(""))
     docs = docs.withColumns({f"_match_{i}": F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for i, pattern in enumerate((ASSIGN, ACCESS, HEX))})
     spans = [_spans(text, pattern, F.col(f"_match_{i}"), i) for i, pattern in enumerate((ASSIGN, ACCESS, HEX))]
     spans[0] = F.filter(spans[0], lambda span: F.length(_value(span)) >= LEAST_ASSIGNED)
     docs = docs.withColumn("_fixed", F.concat(*spans)).withColumn("_left", _blank(text, F.col("_fixed")))
     docs = docs.withColumn("_match_3", F.regexp_extract_all("_left", F.lit(CANDIDATE), F.lit(0)))
-    docs = docs.withColumn("_open", _spans(F.col("_left"), CANDIDATE, F.col("_match_3"), 3))
-    return docs.drop("_left", *[f"_match_{i}" for i in range(4)])
+    docs = docs.withColumn("_random", F.filter(F.array_distinct("_match_3"), lambda text: _total_ratio(text, ratios) >= least_ratio))
+    random = _spans(F.col("_left"), CANDIDATE, F.col("_match_3"), 3, lambda text: F.array_contains("_random", text))
+    docs = docs.withColumn("_open", F.when(F.size("_random") > 0, random).otherwise(F.array().cast(_SPANS)))
+    return docs.drop("_left", "_random", *[f"_match_{i}" for i in range(4)])
 
 
 def _made_up(spark: SparkSession, letters: str, end: str = "") -> DataFrame:
@@ -130,8 +134,8 @@ def find_secrets(docs: DataFrame, least_ratio: float = 10.0) -> DataFrame:
     are read twice; nothing but counts is shuffled. A null text has no secrets. Every row is returned; a column named secrets is replaced.
     """
     ratios = _random_ratio(docs)
-    random = F.filter("_open", lambda span: _total_ratio(span["text"], ratios) >= least_ratio)
-    return _with_spans(docs).withColumn("secrets", F.array_sort(F.concat("_fixed", random))).drop("_fixed", "_open")
+    found = _with_spans(docs, ratios, least_ratio)
+    return found.withColumn("secrets", F.array_sort(F.concat("_fixed", "_open"))).drop("_fixed", "_open")
 
 
 def list_spans(spans: Column) -> Column:
