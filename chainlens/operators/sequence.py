@@ -66,6 +66,25 @@ def dense_ids(
     )
 
 
+def numbered(df: DataFrame, order: Sequence, start: int = 0, out: str = "id") -> DataFrame:
+    """Number rows start+1, start+2, ... densely in ``order``, evaluating ``df`` once.
+
+    The rows are dealt to tasks by ranges of the order, however unevenly its values are spread, and
+    stored sorted in the checkpoint folder. A row's number is its place in its part plus the sizes of
+    the parts before. Rows that tie in ``order`` are numbered in any order, the same one at every use.
+    """
+    by = _cols(order)
+    stored = df.repartitionByRange(*by).sortWithinPartitions(*by).checkpoint()
+    # The upper bits of this id are the part, the lower 33 the place in it.
+    placed = stored.withColumn("_place", F.monotonically_increasing_id()).withColumn(_B, F.shiftright("_place", 33))
+    before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(_B).agg(F.count(F.lit(1)).alias("_n"))
+    parts = parts.select(_B, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    number = F.col("_off") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + (start + 1)
+    # One row for each part of the stored table.
+    return placed.join(F.broadcast(parts), _B).withColumn(out, number.cast("bigint")).drop(_B, "_place", "_off")
+
+
 def running_sums(
     df: DataFrame,
     keys: Sequence[str],
