@@ -122,7 +122,18 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     counted = docs.select("text").select(text_counts(F.col("text")).alias("counts"))
     model: VoteModel = fit_votes(counted, quality_votes("counts"))
-    judged = docs.withColumn("counts", text_counts(F.col("text")))
-    judged = judged.withColumns({name: F.col(f"counts.{name}") for name in COUNTS} | {"quality": model.probability(quality_votes("counts"))})
+    judged = docs.withColumn("_counts", text_counts(F.col("text")))
+    judged = judged.withColumns({name: F.col(f"_counts.{name}") for name in COUNTS} | {"quality": model.probability(quality_votes("_counts"))})
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return judged.drop("counts").withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+    return judged.drop("_counts").withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+
+
+def good_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, each with its own columns as they were.
+
+    Columns named like the judgement's pass through unchanged, repeated rows are judged alike, and
+    a null text is rejected as one without words.
+    """
+    rest = [name for name in docs.columns if name != "text"]
+    judged = judge_quality(docs.select("text", F.struct(*rest).alias("_rest")), threshold)
+    return judged.where("kept").select("text", "_rest.*").select(*docs.columns)

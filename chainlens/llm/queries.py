@@ -17,8 +17,11 @@ from chainlens.llm.quality_rules import judge_quality
 from chainlens.llm.repeated_passages import remove_repeated_passages
 from chainlens.llm.secret_scan import find_secrets, list_spans
 from chainlens.llm.simhash import near_duplicates
+from chainlens.llm.token_files import read_token_files, write_token_files
 from chainlens.llm.top_k import exact_top_k, quantize
 from chainlens.llm.url_filter import UrlRule, filter_urls
+from chainlens.llm.whitening import fit_whitening, fixed_point, identity_error
+from chainlens.session import new_run_dir
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -94,3 +97,27 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     mix = mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), most_copies=3)
     return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token ids, read the files back, and say where each document lies in them."""
+    files = new_run_dir(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), files, tokenizer_path(), end_id=2)
+    found = read_token_files(spark, files)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every vector, with the quality of the fit."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", fixed_point(F.col("embedding")).alias("x")).where("x IS NOT NULL")
+    fit = fit_whitening(vectors, "x", components=8)
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    rows = vectors.select("vec_id", fit.apply(F.col("x")).alias("fit")).select("vec_id", "fit.*")
+    error = identity_error(rows, "whitened", len(fit.variances))
+    explained = F.array(*map(F.lit, fit.explained.tolist()))
+    parts = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return parts.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.count).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )

@@ -148,9 +148,11 @@ def list_spans(spans: Column) -> Column:
 def mask_secrets(docs: DataFrame, **options) -> DataFrame:
     """Replace each secret in ``text`` by ``MASK``; overlapping ones by a single mask.
 
-    All rows and columns stay; n_chars, where there is such a column, is counted anew.
+    All rows and columns stay, one named ``secrets`` too: what was found in the text appears nowhere
+    in the result. n_chars, where there is such a column, is counted anew.
     """
-    found = find_secrets(docs, **options)
+    rest = [name for name in docs.columns if name != "text"]
+    found = find_secrets(docs.select("text", F.struct(*rest).alias("_rest")), **options)
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def add(state: Column, span: Column) -> Column:
@@ -162,5 +164,6 @@ def mask_secrets(docs: DataFrame, **options) -> DataFrame:
     held = F.size("secrets") > 0
     masked = found.withColumn("text", F.when(held, F.aggregate("secrets", state, add, rest)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(held, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return masked.select(*docs.columns)
+        counted = F.when(held, F.length("text")).otherwise(F.col("_rest.n_chars")).cast("long")
+        masked = masked.withColumn("_rest", F.col("_rest").withField("n_chars", counted))
+    return masked.select("text", "_rest.*").select(*docs.columns)
