@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm.mixing import mixed_documents
 from chainlens.llm.packing import pack_documents
-from chainlens.llm.quality_rules import judge_quality
+from chainlens.llm.quality_rules import good_documents
 from chainlens.llm.queries import tokenizer_path
 from chainlens.llm.secret_scan import mask_secrets
 from chainlens.llm.simhash import without_near_copies
@@ -21,7 +21,7 @@ from chainlens.session import new_run_dir
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the weighted quality rules reject."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return good_documents(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
