@@ -42,8 +42,10 @@ def _climb(nodes: DataFrame, arity: int) -> DataFrame:
     while arity ** (levels + 1) <= BLOCK_ROWS:
         levels += 1
     place, size = F.col("place"), F.col("size")
-    rows = nodes.withColumn("block", F.floor(place / arity**levels)).withColumn("top", F.col("digest"))
-    ordered = W.partitionBy("tree", "block").orderBy("place")
+    # As one column, tree and number together decide the task, so a large tree is not left in one.
+    block = F.struct("tree", F.floor(place / arity**levels).alias("number"))
+    rows = nodes.withColumn("block", block).withColumn("top", F.col("digest"))
+    ordered = W.partitionBy("block").orderBy("place")
     for level in range(levels):
         step = arity**level
         slot = F.floor(place / step) % arity
@@ -65,12 +67,12 @@ def _trees(leaves: DataFrame, arity: int) -> tuple[DataFrame, DataFrame]:
     while growing:
         climbed.append(_climb(nodes, arity))
         tops = climbed[-1].where("top IS NOT NULL")
-        nodes = tops.select("tree", F.col("block").alias("place"), F.col("blocks").alias("size"), F.col("top").alias("digest")).checkpoint()
+        nodes = tops.select("tree", F.col("block.number").alias("place"), F.col("blocks").alias("size"), F.col("top").alias("digest")).checkpoint()
         growing = bool(nodes.where("size > 1").take(1))
     rows = climbed.pop()
     while climbed:
-        above = rows.select("tree", F.col("place").alias("block"), F.col("path").alias("_above"))
-        rows = climbed.pop().join(above, ["tree", "block"]).withColumn("path", F.concat("path", "_above")).drop("_above")
+        above = rows.select(F.struct("tree", F.col("place").alias("number")).alias("block"), F.col("path").alias("_above"))
+        rows = climbed.pop().join(above, "block").withColumn("path", F.concat("path", "_above")).drop("_above")
     return rows.select(*leaves.columns, "path"), nodes.select("tree", "digest")
 
 
