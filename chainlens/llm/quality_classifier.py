@@ -17,6 +17,8 @@ BITS = 16
 #: The last weight belongs to words that repeat the one before; all others to hashed byte triples.
 _ECHO = 1 << BITS
 _TRIPLE_CHUNK = 1 << 20
+#: Training rows weighted at once, so that a step's arrays stay small.
+_PART_ROWS = 256
 
 
 def _features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,11 +58,12 @@ def _train(steps: int):
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, labels, n = [], [], 0
         for batch in batches:
-            codes, shares = ([value.as_py() for value in batch.column(i)] for i in (0, 1))
-            row = np.repeat(np.arange(n, n + len(codes), dtype=np.int32), [len(code) // 4 for code in codes])
-            parts.append((row, np.frombuffer(b"".join(codes), np.int32), np.frombuffer(b"".join(shares), np.float32)))
+            for at in range(0, len(batch), _PART_ROWS):
+                codes, shares = ([value.as_py() for value in batch.column(i)[at : at + _PART_ROWS]] for i in (0, 1))
+                row = np.repeat(np.arange(n, n + len(codes), dtype=np.int32), [len(code) // 4 for code in codes])
+                parts.append((row, np.frombuffer(b"".join(codes), np.int32), np.frombuffer(b"".join(shares), np.float32)))
+                n += len(codes)
             labels.append(batch.column(2).to_numpy())
-            n += len(codes)
         weights, bias = np.zeros(_ECHO + 1), 0.0
         if n:
             label = np.concatenate(labels)
