@@ -119,6 +119,7 @@ def classify_quality(docs: DataFrame, sample_rows: int = 8000, steps: int = 150,
         .select("text", text_counts(F.col("text")).alias("counts"))
         .where("counts.n_words >= 10")
         .select("text", labellers.probability(votes).alias("quality"))
+        .checkpoint()  # so that no task needs two Python workers at once
     )
     described = sample.mapInArrow(_describe, "codes binary, shares binary, quality double")
     trained = described.repartition(1).mapInArrow(_train(steps), "weights binary").first()
