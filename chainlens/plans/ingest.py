@@ -7,54 +7,54 @@ stored copy lies:
 * a key not stored yet is added, with ids continuing after the highest id;
 * a key already stored is left as it is, unless the new copy comes earlier in
   chain order (a late-arriving original of a reorganised event) and replaces it;
-* quarantined rows carry a fingerprint and their occurrence number among
-  identical rows of the run, so re-running adds nothing while genuine repeats
-  are all kept.
+* quarantined rows are stored once with the number of their copies, so re-running
+  adds nothing while genuine repeats are all kept.
 
 The tables are kept in parts by block range. A merge rewrites only the parts whose rows
-change, and all three tables are published at once: a run that breaks off changes nothing.
+change. Where a stored copy lies is looked up in a table of keys in parts by hash, of which a
+merge reads those that its own keys fall in. Each part of the purchases has its sums by hour,
+product and buyer, from which the live sales views are added up. All of these, and how far
+each stream has been read, are published at once: a run that breaks off changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections import defaultdict
+from contextlib import ExitStack
+from threading import RLock
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from chainlens import schemas
-from chainlens.constants import BLOCK_BUCKET, RANGE_WIDTH
+from chainlens.constants import RANGE_WIDTH
 from chainlens.operators import logs as L
-from chainlens.operators.sequence import block_bucket, dense_ids
+from chainlens.operators.sales_sums import sum_sales
+from chainlens.operators.sequence import numbered
+from chainlens.plans.parts import Change, Snapshot
 from chainlens.plans.store import TableStore
 
 RAW_LOGS = "raw_logs"
 PURCHASES = "purchases"
 REJECTED = "rejected_logs"
 PROGRESS = "ingest_progress"
-BATCH_RANGES = "backfill_ranges"
+SALES_SUMS = "sales_sums"
+#: Streams of one application take turns at a store; only one application may write to it at a time.
+_turns: defaultdict[str, RLock] = defaultdict(RLock)
+
 
 def _schema(*fields) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-REJECTED_STORED = _schema(
-    *[(f.name, f.dataType) for f in schemas.REJECTED_LOGS.fields],
-    ("fingerprint", StringType()),
-    ("occurrence", LongType()),
-    ("ingest_batch", LongType()),
-)
+#: ``stream`` is empty for rows of batch runs.
+STORED_REJECTED = StructType([
+    *schemas.REJECTED_LOGS.fields, *_schema(("fingerprint", StringType()), ("stream", StringType()), ("copies", LongType())).fields
+])
 #: The log's data decides between copies in one block.
-STORED_PURCHASES = _schema(*[(f.name, f.dataType) for f in schemas.PURCHASES.fields], ("data", StringType()))
-PROGRESS_SCHEMA = _schema(
-    ("batch_id", LongType()),
-    ("rows_read", LongType()),
-    ("rows_stored", LongType()),
-    ("rows_rejected", LongType()),
-    ("committed_at", TimestampNTZType()),
-)
+STORED_PURCHASES = StructType([*schemas.PURCHASES.fields, StructField("data", StringType(), True)])
 
 
 def resume_block(raw_logs: DataFrame) -> DataFrame:
@@ -68,79 +68,138 @@ def _scalar(df: DataFrame, default):
     return default if row is None or row[0] is None else row[0]
 
 
-def _max_id(existing: DataFrame) -> int:
-    return int(_scalar(existing.agg(F.max("id")), 0))
-
-
-def _distinct_parts(part: DataFrame) -> list[int]:
+def _distinct(part: DataFrame) -> list[int]:
     return [row[0] for row in part.distinct().collect() if row[0] is not None]
 
 
-def _merge_first_copy(store: TableStore, name: str, schema: StructType, batch: DataFrame) -> tuple[int, tuple | None]:
-    """Merge ``batch``, one row per key, into a table by the order of block and data.
-
-    Returns the number of keys not stored before, and the change to publish, if any.
-    """
-    part, cols = store.parts.part, schema.fieldNames()
-    stored = store.parts.read(name, schema)
-    # The counted batch has a known size, so a small one is broadcast to the stored keys.
-    known = stored.join(batch.select(*L.KEY), L.KEY).select(*L.KEY, F.struct("block_number", "data").alias("stored"))
-    better = F.col("stored").isNull() | (F.struct("block_number", "data") < F.col("stored"))
-    winners = batch.join(known, L.KEY, "left").where(better).persist()
-    parts = F.array(part("block_number"), F.when(F.col("stored").isNotNull(), part("stored.block_number")))
-    changed = _distinct_parts(winners.select(F.explode(parts)))
-    if not changed:
-        return 0, None
-    order = ["block_number", "log_index", "transaction_hash"]
-    numbered = dense_ids(winners, order, block_bucket("block_number", BLOCK_BUCKET), _max_id(stored))
-    replaced = winners.where(F.col("stored").isNotNull()).select(*L.KEY)
-    kept = store.parts.read(name, schema, changed).join(replaced, L.KEY, "left_anti")
-    new = winners.where(F.col("stored").isNull()).count()
-    return new, (name, kept.select(*cols).unionByName(numbered.select(*cols)), changed)
-
-
-def _fingerprint(df: DataFrame) -> DataFrame:
-    cols = [f.name for f in schemas.REJECTED_LOGS.fields]
-    return df.withColumn("fingerprint", F.sha2(F.to_json(F.struct(*cols)), 256))
-
-
-def _merge_rejected(store: TableStore, rejected: DataFrame, batch_tag: int) -> tuple[int, tuple | None]:
-    """Add the quarantined rows that the run ``batch_tag`` has not stored yet."""
-    key, cols = ["fingerprint", "occurrence", "ingest_batch"], REJECTED_STORED.fieldNames()
-    occurrence = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.lit(1)))
-    tagged = _fingerprint(rejected).withColumns(
-        {"occurrence": occurrence.cast("bigint"), "ingest_batch": F.lit(batch_tag).cast("bigint")}
-    )
-    stored = store.parts.read(REJECTED, REJECTED_STORED)
-    fresh = tagged.join(stored.select(*key), key, "left_anti").persist()
-    changed = _distinct_parts(fresh.select(store.parts.part("block_number")))
-    if not changed:
-        return 0, None
-    kept = store.parts.read(REJECTED, REJECTED_STORED, changed)
-    return fresh.count(), (REJECTED, kept.unionByName(fresh.select(*cols)), changed)
+class _Merge:
+    """One merge into a store. Its changes are written as they are found and published together."""
+
+    def __init__(self, store: TableStore, held: ExitStack):
+        self.store, self.parts, self.held = store, store.parts, held
+        self.before: Snapshot = store.parts.snapshot()
+        self.numbers = {"key_parts": self.before.numbers.get("key_parts", store.key_parts)}
+        self.changes: list[Change] = []
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Keep rows for the rest of the merge."""
+        rows = rows.persist()
+        self.held.callback(rows.unpersist)
+        return rows
+
+    def key_part(self) -> Column:
+        return F.pmod(F.xxhash64(*L.KEY), F.lit(self.numbers["key_parts"]))
+
+    def known_keys(self, name: str, batch: DataFrame) -> DataFrame:
+        """The stored copy of each key that may be in the batch: block_number, data and id."""
+        held = f"{name}_keys" in self.before.folders
+        stored = self.before.read(f"{name}_keys", schemas.EVENT_KEYS, _distinct(batch.select(self.key_part())) if held else [])
+        # A key has an entry for each copy that was ever the first one.
+        return stored.groupBy(*L.KEY).agg(F.min(F.struct("block_number", "data", "id")).alias("stored"))
+
+    def first_copies(self, name: str, schema: StructType, batch: DataFrame) -> int:
+        """Merge ``batch``, one row per key, by the order of block and data; returns how many keys are new."""
+        part, before = self.parts.part, self.before
+        earlier = F.struct("block_number", "data") < F.struct("stored.block_number", "stored.data")
+        found = batch.join(self.known_keys(name, batch), L.KEY, "left")
+        winners = self.keep(found.where(F.col("stored").isNull() | earlier))
+        old_part = F.when(F.col("stored").isNotNull(), part("stored.block_number")).alias("old")
+        # One row for each part that changes, and each that a row moves from.
+        moves = winners.groupBy(part("block_number").alias("new"), old_part).count().collect()
+        if not moves:
+            return 0
+        changed = {place for row in moves for place in (row.new, row.old) if place is not None}
+        last_id = before.numbers.get(f"{name}_id", 0)
+        fresh = numbered(winners.where(F.col("stored").isNull()), ["block_number", "log_index", "transaction_hash"], last_id)
+        moved = winners.where(F.col("stored").isNotNull()).withColumn("id", F.col("stored.id"))
+        stored = fresh.unionByName(moved).select(*schema.fieldNames())
+        kept = before.read(name, schema, changed).join(moved.select(*L.KEY), L.KEY, "left_anti")
+        folders = self.parts.write(name, kept.unionByName(stored).withColumn("part", part("block_number")), "block_number")
+        self.changes.append(Change(name, folders, changed))
+        touched = range(self.numbers["key_parts"])
+        self.changes.append(self.parts.add(before, f"{name}_keys", schemas.EVENT_KEYS, stored, self.key_part(), touched))
+        added = sum(row["count"] for row in moves if row.old is None)
+        self.numbers[f"{name}_id"] = last_id + added
+        return added
+
+    def sums(self) -> None:
+        """Sum up anew the parts of the purchases that this merge has written."""
+        for name, folders, replaced in list(self.changes):
+            if name == PURCHASES:
+                purchases = self.store.spark.read.schema(schemas.PURCHASES).parquet(*folders.values())
+                summed = self.parts.write(SALES_SUMS, sum_sales(purchases, self.parts.part("block_number")), "kind")
+                self.changes.append(Change(SALES_SUMS, summed, replaced))
+
+    def rejected(self, rows: DataFrame, stream: str) -> int:
+        """Add quarantined rows with the number of their copies; returns how many rows that adds.
+
+        A batch run reads all copies of its blocks, so it raises a number to what it finds. A stream
+        reads each copy once, so it adds them up.
+        """
+        columns = schemas.REJECTED_LOGS.fieldNames()
+        row = F.struct(*columns)
+        new = self.keep(rows.groupBy(F.sha2(F.to_json(row), 256).alias("fingerprint")).agg(F.first(row).alias("row"), F.count(F.lit(1)).alias("copies")))
+        new = new.select("row.*", "fingerprint", F.lit(stream).alias("stream"), "copies")
+        part = self.parts.part("block_number")
+        touched = _distinct(new.select(part))
+        if not touched:
+            return 0
+        stored = self.before.read(REJECTED, STORED_REJECTED, touched)
+        both = new.withColumn("old", F.lit(0)).unionByName(stored.withColumn("old", F.col("copies")))
+        total = (F.sum if stream else F.max)("copies")
+        merged = self.keep(both.groupBy("fingerprint", "stream").agg(F.first(row).alias("row"), total.alias("copies"), F.sum("old").alias("old")))
+        merged = merged.select("row.*", "fingerprint", "stream", "copies", "old")
+        grown = merged.where("copies > old").groupBy(part.alias("part")).agg(F.sum(F.col("copies") - F.col("old")).alias("rows")).collect()
+        changed = [row.part for row in grown]
+        if changed:
+            rows = merged.drop("old").withColumn("part", part).where(F.col("part").isin(changed))
+            self.changes.append(Change(REJECTED, self.parts.write(REJECTED, rows, "block_number"), changed))
+        return sum(row.rows for row in grown)
+
+    def progress(self, stream: str, batch_id: int, read: int, counts: dict) -> None:
+        """Record that a stream has been read up to and including a micro-batch."""
+        row = self.store.spark.createDataFrame([(stream, batch_id, read, counts["stored"], counts["rejected"], None)], schemas.INGEST_PROGRESS)
+        row = row.withColumn("committed_at", L.run_time()).coalesce(1)
+        self.changes.append(self.parts.add(self.before, PROGRESS, schemas.INGEST_PROGRESS, row, F.lit(0), [0]))
+        self.numbers[_read_by(stream)] = batch_id
+
+
+def _read_by(stream: str) -> str:
+    return f"read by {stream}"
 
 
 def merge_logs(
-    logs: DataFrame, blocks: DataFrame, store: TableStore, run_at: _dt.datetime | None = None, batch_tag: int = -1
-) -> dict:
-    """Merge all given logs into the three stored tables; returns how many rows each gained."""
+    logs: DataFrame,
+    blocks: DataFrame,
+    store: TableStore,
+    run_at: _dt.datetime | None = None,
+    stream: str = "",
+    batch_id: int = 0,
+) -> dict | None:
+    """Merge all given logs into the stored tables; returns how many rows each gained.
+
+    ``stream`` names the stream that the logs are a micro-batch of. A micro-batch that is
+    stored already changes nothing and gives None.
+    """
     indexed_at = L.run_time(run_at)
-    classified = L.classify_store_logs(L.store_logs(logs), blocks).persist()
-    decodable = classified.where(F.col("reason").isNull())
-    purchases = L.purchases_from_decoded(decodable, indexed_at, with_ids=False, with_data=True).drop("id").persist()
-    raw = L.raw_logs_from_headed(classified, indexed_at).persist()
-    purchases.count(), raw.count()
-    merged = {
-        "stored": _merge_first_copy(store, PURCHASES, STORED_PURCHASES, purchases),
-        "raw": _merge_first_copy(store, RAW_LOGS, schemas.RAW_LOGS, raw),
-        "rejected": _merge_rejected(store, classified.where(F.col("reason").isNotNull()), batch_tag),
-    }
-    changes = [change for _, change in merged.values() if change]
-    if changes:
-        store.parts.publish(changes)
-    for frame in (classified, purchases, raw):
-        frame.unpersist()
-    return {name: count for name, (count, _) in merged.items()}
+    with _turns[store.root], ExitStack() as held:
+        merge = _Merge(store, held)
+        if stream and merge.before.numbers.get(_read_by(stream), -1) >= batch_id:
+            return None
+        classified = merge.keep(L.classify_store_logs(L.store_logs(logs), blocks))
+        decodable = classified.where(F.col("reason").isNull())
+        purchases = L.purchases_from_decoded(decodable, indexed_at, with_ids=False, with_data=True).drop("id")
+        counts = {
+            "stored": merge.first_copies(PURCHASES, STORED_PURCHASES, merge.keep(purchases)),
+            "raw": merge.first_copies(RAW_LOGS, schemas.RAW_LOGS, merge.keep(L.raw_logs_from_headed(classified, indexed_at))),
+            "rejected": merge.rejected(classified.where(F.col("reason").isNotNull()), stream),
+        }
+        merge.sums()
+        if stream:
+            merge.progress(stream, batch_id, logs.count(), counts)
+        if merge.changes:
+            store.parts.publish(merge.before, merge.changes, merge.numbers)
+    return counts
 
 
 def ingest_logs(
@@ -151,7 +210,6 @@ def ingest_logs(
     from_block: int | None = None,
     to_block: int | None = None,
     run_at: _dt.datetime | None = None,
-    batch_tag: int = -1,
 ) -> dict:
     """Ingest the logs of one inclusive block range into the three stored tables.
 
@@ -163,7 +221,7 @@ def ingest_logs(
     if to_block is None:
         to_block = int(_scalar(logs.agg(F.max("block_number")), -1))
     in_range = logs.where(F.col("block_number").between(from_block, to_block))
-    counts = merge_logs(in_range, blocks, store, run_at, batch_tag) if from_block <= to_block else {"stored": 0, "raw": 0, "rejected": 0}
+    counts = merge_logs(in_range, blocks, store, run_at) if from_block <= to_block else {"stored": 0, "raw": 0, "rejected": 0}
     return {"from_block": from_block, "to_block": to_block, **counts}
 
 
@@ -176,8 +234,20 @@ def read_raw_logs(store: TableStore) -> DataFrame:
 
 
 def read_rejected(store: TableStore) -> DataFrame:
-    cols = [f.name for f in schemas.REJECTED_LOGS.fields]
-    return store.parts.read(REJECTED, REJECTED_STORED).select(*cols)
+    """The quarantined rows, as often as the run or stream that found most copies of a row saw it."""
+    row = F.struct(*schemas.REJECTED_LOGS.fieldNames())
+    rows = store.parts.read(REJECTED, STORED_REJECTED).groupBy("fingerprint").agg(F.first(row).alias("row"), F.max("copies").alias("copies"))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def read_progress(store: TableStore) -> DataFrame:
+    """What each micro-batch of each stream has read, stored and quarantined."""
+    return store.parts.read(PROGRESS, schemas.INGEST_PROGRESS)
+
+
+def read_sales_sums(store: TableStore) -> DataFrame:
+    """The sums of all parts of the stored purchases, for the reports of ``operators.sales_sums``."""
+    return store.parts.read(SALES_SUMS, schemas.SALES_SUMS)
 
 
 def ingest_logs_batch(
@@ -204,13 +274,13 @@ def backfill_block_ranges(
     start: int | None = None,
     head: int | None = None,
     width: int = RANGE_WIDTH,
+    ranges_at_once: int = 40_000,
 ) -> DataFrame:
     """Ingest [start, head] in ``width``-block ranges and report every range.
 
-    All ranges are one ingestion, since a Spark job for each would take far longer
-    than the work. It publishes all its tables at once, so one that breaks off is
-    repeated from the same block. The report is
-    computed by Spark from the logs and the rows this run stored.
+    A Spark job for each range would take far longer than its work, so ``ranges_at_once`` neighbours
+    are stored together, in all tables at once, before the next begin. A run that breaks off keeps
+    them, and by default the next one starts after the last stored block.
     """
     if start is None:
         start = int(_scalar(resume_block(read_raw_logs(store)), 0))
@@ -218,13 +288,11 @@ def backfill_block_ranges(
         head = int(_scalar(logs.agg(F.max("block_number")), -1))
     if start > head:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
-    # Parts are never altered once written, so this still reads the state before the ingestion.
-    before_keys = read_purchases(store).select(*L.KEY)
-    ingest_logs(spark, logs, blocks, store, start, head)
-    stored_now = read_purchases(store).where(F.col("block_number").between(start, head))
-    newly = stored_now.join(before_keys, L.KEY, "left_anti")
-    report = range_report(spark, L.store_logs(logs), newly, start, head, width)
-    return report
+    last_id = store.parts.snapshot().numbers.get(f"{PURCHASES}_id", 0)
+    for first in range(start, head + 1, width * ranges_at_once):
+        ingest_logs(spark, logs, blocks, store, first, min(head, first + width * ranges_at_once - 1))
+    newly = read_purchases(store).where((F.col("id") > last_id) & F.col("block_number").between(start, head))
+    return range_report(spark, L.store_logs(logs), newly, start, head, width)
 
 
 def range_report(
@@ -271,11 +339,17 @@ BACKFILL_SCHEMA = _schema(
 def rebuild_purchases_from_raw(
     spark: SparkSession, store: TableStore, run_at: _dt.datetime | None = None
 ) -> DataFrame:
-    """Re-derive purchases from stored raw_logs and replace the whole table at once."""
-    raw = read_raw_logs(store)
-    decoded = L.decode_raw_logs(raw)
-    purchases = L.purchases_from_decoded(decoded, L.run_time(run_at), with_data=True)
-    store.parts.publish([(PURCHASES, purchases, None)])
+    """Re-derive purchases from stored raw_logs and replace the whole table, its keys and sums at once."""
+    with _turns[store.root], ExitStack() as held:
+        merge = _Merge(store, held)
+        decoded = L.decode_raw_logs(merge.before.read(RAW_LOGS, schemas.RAW_LOGS))
+        purchases = merge.keep(L.purchases_from_decoded(decoded, L.run_time(run_at), with_data=True))
+        folders = store.parts.write(PURCHASES, purchases.withColumn("part", store.parts.part("block_number")), "block_number")
+        keys = store.parts.write(f"{PURCHASES}_keys", purchases.select(*schemas.EVENT_KEYS.fieldNames(), merge.key_part().alias("part")))
+        merge.changes += [Change(PURCHASES, folders, None), Change(f"{PURCHASES}_keys", keys, None)]
+        merge.numbers[f"{PURCHASES}_id"] = purchases.count()
+        merge.sums()
+        store.parts.publish(merge.before, merge.changes, merge.numbers)
     return read_purchases(store)
 
 

@@ -17,9 +17,14 @@ from chainlens.plans.parts import PART_BLOCKS, PartedTables
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, part_blocks: int = PART_BLOCKS):
+    """``part_blocks`` is the width of a part. ``key_parts`` is how many parts a new store deals its
+    event keys to; choose it so that one part of the keys holds a few hundred MB in the end.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part_blocks: int = PART_BLOCKS, key_parts: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key_parts = key_parts
         self.parts = PartedTables(self, part_blocks)
 
     # -- file system helpers (Hadoop API, works for any supported scheme) --

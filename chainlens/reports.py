@@ -275,11 +275,16 @@ def histogram_bucket_violations(spark: SparkSession, folder: str) -> DataFrame:
 # ---- ingestion jobs -------------------------------------------------------
 
 
-def _store(spark: SparkSession, job: str):
+#: A store that takes in a whole history at once has parts of thirty days. Parts of one day, the
+#: default of ``TableStore``, pay off where late rows keep arriving.
+_MONTH = 30 * 43_200
+
+
+def _store(spark: SparkSession, job: str, part_blocks: int = _MONTH):
     from chainlens.plans.store import TableStore
     from chainlens.session import new_run_dir
 
-    return TableStore(spark, new_run_dir(spark, job))
+    return TableStore(spark, new_run_dir(spark, job), part_blocks)
 
 
 def resume_block(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,11 +316,11 @@ def maintain_log_store(spark: SparkSession, folder: str, batches: int = 3) -> Da
     from chainlens.plans import ingest as I
 
     configure(spark)
-    store = _store(spark, "log-store")
+    store = _store(spark, "log-store", part_blocks=43_200)
     logs, blocks = T.read_logs(spark, folder), T.read_blocks(spark, folder)
     batch = F.pmod(F.xxhash64("transaction_hash", "block_number"), F.lit(batches))
     for number in range(batches):
-        I.merge_logs(logs.where(batch == number), blocks, store, batch_tag=number)
+        I.merge_logs(logs.where(batch == number), blocks, store)
     return I.stored_parts(store)
 
 
@@ -325,8 +330,7 @@ def rebuild_purchases_from_raw(spark: SparkSession, folder: str) -> DataFrame:
 
     configure(spark)
     store = _store(spark, "rebuild")
-    raw = L.raw_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder))
-    store.parts.publish([(I.RAW_LOGS, raw, None)])
+    I.merge_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder), store)
     return I.rebuild_purchases_from_raw(spark, store)
 
 
@@ -339,7 +343,7 @@ def _stream_setup(spark: SparkSession, job: str):
 
     configure(spark)
     root = new_run_dir(spark, job)
-    return TableStore(spark, f"{root}/tables"), f"{root}/checkpoint"
+    return TableStore(spark, f"{root}/tables", _MONTH), f"{root}/checkpoint"
 
 
 def ingest_logs_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,6 +367,18 @@ def ingest_poll_records(spark: SparkSession, folder: str) -> DataFrame:
     return live.poll_record_totals(live.read_poll_records(store))
 
 
+def live_sales_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log archive into one store that keeps all four sales reports; returns their control totals."""
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "live-sales")
+    return live.live_sales_store(
+        spark, read_stream(spark, folder, "logs"), T.read_blocks(spark, folder), T.read_products(spark, folder),
+        store, checkpoint,
+    )
+
+
 def live_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     from chainlens.sources.streams import read_stream
     from chainlens.streaming import live

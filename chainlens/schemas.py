@@ -118,6 +118,37 @@ BUYER_SUMMARY = _struct(
     ("last_purchase", TimestampNTZType()),
 )
 
+#: Sums of a part's purchases: a row for each hour, product and buyer. ``kind`` says which; the other two are null.
+SALES_SUMS = _struct(
+    ("kind", StringType()),
+    ("hour", TimestampNTZType()),
+    ("product_id", IntegerType()),
+    ("buyer_address", StringType()),
+    ("purchases", LongType()),
+    ("items", LongType()),
+    ("wei", WEI),
+    ("first_purchase", TimestampNTZType()),
+    ("last_purchase", TimestampNTZType()),
+)
+
+#: Where the stored copy of an event lies.
+EVENT_KEYS = _struct(
+    ("transaction_hash", StringType()),
+    ("log_index", IntegerType()),
+    ("block_number", LongType()),
+    ("data", StringType()),
+    ("id", LongType()),
+)
+
+INGEST_PROGRESS = _struct(
+    ("stream", StringType()),
+    ("batch_id", LongType()),
+    ("rows_read", LongType()),
+    ("rows_stored", LongType()),
+    ("rows_rejected", LongType()),
+    ("committed_at", TimestampNTZType()),
+)
+
 INPUT_SCHEMAS = {
     "logs": LOGS,
     "blocks": BLOCKS,

@@ -6,42 +6,36 @@ converge on the batch results. No watermark is used: the source data may
 arrive arbitrarily late and nothing may be dropped, so deduplication lives in
 the sink, keyed on the stored tables, instead of in unbounded streaming state.
 
-Views by day, hour and product are derived anew from the stored purchases; those by
-buyer and instance are refreshed only for the keys a micro-batch touched. A progress row per batch id is appended last; a batch whose id
-is already recorded is skipped when the stream replays it after a restart.
+A merge of logs also publishes which micro-batch of which stream it was, so any number of
+streams can fill one store, and the sums of the parts it changed, from which all sales views
+of the store are added up. Views of other tables are refreshed for the keys that a micro-batch touched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from chainlens import schemas
 from chainlens.operators import ledger as G
 from chainlens.operators import logs as L
 from chainlens.operators import metrics as M
 from chainlens.operators import polls as P
-from chainlens.operators import sales as S
+from chainlens.operators import sales_sums as V
 from chainlens.plans import ingest as I
+from chainlens.plans.refresh import control_totals
 from chainlens.plans.store import TableStore
 
 
-def _committed(store: TableStore, batch_id: int, table: str = I.PROGRESS) -> bool:
-    progress = store.read(table, I.PROGRESS_SCHEMA)
-    return bool(progress.where(F.col("batch_id") == batch_id).take(1))
-
-
-def _record(store: TableStore, spark: SparkSession, batch_id: int, read: int, stored: int, rejected: int,
-            table: str = I.PROGRESS) -> None:
-    row = spark.createDataFrame(
-        [(batch_id, read, stored, rejected)], "batch_id bigint, rows_read bigint, rows_stored bigint, rows_rejected bigint"
-    ).withColumn("committed_at", F.localtimestamp().cast("timestamp_ntz"))
-    store.append(table, row)
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it first used this checkpoint; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -55,16 +49,6 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return query
 
 
-def _ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, blocks: DataFrame, store: TableStore):
-    """Merge one micro-batch of logs; returns (rows read, counts) or None when replayed."""
-    if _committed(store, batch_id):
-        return None
-    batch = batch.persist()
-    read = batch.count()
-    counts = I.merge_logs(batch, blocks, store, batch_tag=batch_id)
-    return batch, read, counts
-
-
 def ingest_logs_stream(
     spark: SparkSession,
     logs_stream: DataFrame,
@@ -76,18 +60,13 @@ def ingest_logs_stream(
     """Continuous ingestion: every micro-batch does what the batch ingestion does."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _ingest_batch(spark, batch, batch_id, blocks, store)
-        if done is None:
-            return
-        cached, read, c = done
-        _record(store, spark, batch_id, read, c["stored"], c["rejected"])
-        cached.unpersist()
+        I.merge_logs(batch, blocks, store, stream=stream_name(spark, checkpoint), batch_id=batch_id)
 
     return run_stream(logs_stream, handle, checkpoint, available_now)
 
 
 POLL_RECORDS = "poll_records"
-STORED_POLLS = StructType([*schemas.POLLS.fields, StructField("batch_id", LongType(), True)])
+STORED_POLLS = StructType([*schemas.POLLS.fields, StructField("stream", StringType(), True), StructField("batch_id", LongType(), True)])
 
 
 def ingest_poll_records(
@@ -110,8 +89,8 @@ def ingest_poll_records(
     header = highest(blocks, "block_number") or 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = store.read(POLL_RECORDS, STORED_POLLS)
-        if records.where(F.col("batch_id") == batch_id).take(1):
+        records, stream = store.read(POLL_RECORDS, STORED_POLLS), stream_name(spark, checkpoint)
+        if records.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).take(1):
             return
         began, clock = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), time.perf_counter()
         batch = batch.persist()
@@ -119,10 +98,10 @@ def ingest_poll_records(
         fetched = time.perf_counter()
         if top is not None:
             read_to = highest(records, "to_block")
-            I.merge_logs(batch, blocks, store, batch_tag=batch_id)
+            I.merge_logs(batch, blocks, store, stream=stream, batch_id=batch_id)
             written = time.perf_counter() - fetched if events else None
             start, end = 0 if read_to is None else read_to + 1, max(top, -1 if read_to is None else read_to)
-            record = (instance, run_id, began, max(header, end), start, end, events, fetched - clock, written, batch_id)
+            record = (instance, run_id, began, max(header, end), start, end, events, fetched - clock, written, stream, batch_id)
             store.append(POLL_RECORDS, spark.createDataFrame([record], STORED_POLLS).coalesce(1))
         batch.unpersist()
 
@@ -144,116 +123,53 @@ def poll_record_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def _touched_refresh(store: TableStore, view: str, schema, fresh: DataFrame, key: list[str]) -> None:
-    """Replace the rows of ``view`` whose ``key`` appears in ``fresh``."""
-    current = store.read(view, schema)
-    kept = current.join(fresh.select(*key), key, "left_anti")
-    store.replace(view, kept.unionByName(fresh.select(*[f.name for f in schema.fields])))
+def sales_views(store: TableStore, products: DataFrame) -> dict[str, DataFrame]:
+    """The four sales reports over everything stored, all from the same state of the store."""
+    sums = I.read_sales_sums(store)
+    return {
+        "daily_sales": V.daily_sales(sums),
+        "product_performance": V.product_performance(sums, products),
+        "buyer_activity": V.buyer_activity(sums),
+        "hourly_activity": V.hourly_activity(sums),
+    }
 
 
-DAILY_SCHEMA = I._schema(
-    ("sale_date", DateType()),
-    ("total_transactions", LongType()),
-    ("total_items_sold", LongType()),
-    ("total_revenue_wei", schemas.WEI),
-    ("total_revenue_eth", schemas.ETH),
-)
-
-
-HOURLY_SCHEMA = I._schema(
-    ("hour", TimestampNTZType()),
-    ("transactions", LongType()),
-    ("items_sold", LongType()),
-    ("revenue_eth", schemas.ETH),
-)
-
-PRODUCT_SCHEMA = I._schema(
-    ("product_id", IntegerType()),
-    ("product_name", StringType()),
-    ("purchase_count", LongType()),
-    ("total_quantity", LongType()),
-    ("total_revenue_wei", schemas.WEI),
-    ("total_revenue_eth", schemas.ETH),
-    ("avg_quantity_per_purchase", DoubleType()),
-)
-
-
-def _live_view(
-    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str,
-    name: str, schema, view: Callable[[DataFrame], DataFrame], available_now: bool,
+def live_sales_store(
+    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, products: DataFrame, store: TableStore,
+    checkpoint: str,
 ) -> DataFrame:
-    """Publish ``view`` of the stored purchases after each micro-batch of logs.
+    """Ingest all logs that a stream has, with the sales views kept current; returns their control totals.
 
-    An earlier copy of a sale can move it to another row and leave a row empty, so
-    the view, which is small, is derived anew from all stored purchases. It depends
-    on nothing but them: a batch that is repeated after a failure gives the same.
+    ``sales_views`` gives the views at any time, after each micro-batch and while the next is merged.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _ingest_batch(spark, batch, batch_id, blocks, store)
-        if done is None:
-            return
-        cached, read, c = done
-        store.replace(name, view(I.read_purchases(store)).select(*schema.fieldNames()))
-        _record(store, spark, batch_id, read, c["stored"], c["rejected"])
-        cached.unpersist()
-
-    run_stream(logs_stream, handle, checkpoint, available_now)
-    return store.read(name, schema)
+    ingest_logs_stream(spark, logs_stream, blocks, store, checkpoint)
+    return control_totals(sales_views(store, products))
 
 
-def live_daily_sales(
-    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str,
-    available_now: bool = True,
-):
+def live_daily_sales(spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Keep ``daily_sales`` current while logs stream in."""
-    view = _live_view(spark, logs_stream, blocks, store, checkpoint, "daily_sales", DAILY_SCHEMA, S.daily_sales, available_now)
-    return view.orderBy(F.desc("sale_date"))
+    ingest_logs_stream(spark, logs_stream, blocks, store, checkpoint)
+    return V.daily_sales(I.read_sales_sums(store))
 
 
-def live_hourly_activity(
-    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str,
-    available_now: bool = True,
-):
+def live_hourly_activity(spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
     """Keep ``hourly_activity`` current while logs stream in."""
-    return _live_view(
-        spark, logs_stream, blocks, store, checkpoint, "hourly_activity", HOURLY_SCHEMA, S.hourly_activity, available_now
-    )
+    ingest_logs_stream(spark, logs_stream, blocks, store, checkpoint)
+    return V.hourly_activity(I.read_sales_sums(store))
 
 
 def live_product_performance(
-    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, products: DataFrame, store: TableStore,
-    checkpoint: str, available_now: bool = True,
-):
+    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, products: DataFrame, store: TableStore, checkpoint: str
+) -> DataFrame:
     """Keep ``product_performance`` current while logs stream in."""
-    view = lambda purchases: S.product_performance(purchases, products)
-    return _live_view(
-        spark, logs_stream, blocks, store, checkpoint, "product_performance", PRODUCT_SCHEMA, view, available_now
-    )
+    ingest_logs_stream(spark, logs_stream, blocks, store, checkpoint)
+    return V.product_performance(I.read_sales_sums(store), products)
 
 
-def live_buyer_activity(
-    spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str,
-    available_now: bool = True,
-):
-    """Keep per-buyer totals current: re-aggregate the buyers each micro-batch touched."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _ingest_batch(spark, batch, batch_id, blocks, store)
-        if done is None:
-            return
-        cached, read, c = done
-        purchases = I.read_purchases(store)
-        touched_buyers = purchases.join(
-            cached.select("transaction_hash", "log_index").distinct(), ["transaction_hash", "log_index"], "left_semi"
-        ).select("buyer_address").distinct()
-        touched = purchases.join(touched_buyers, "buyer_address", "left_semi")
-        _touched_refresh(store, "buyer_activity", schemas.BUYER_SUMMARY, S.buyer_totals(touched), ["buyer_address"])
-        _record(store, spark, batch_id, read, c["stored"], c["rejected"])
-        cached.unpersist()
-
-    run_stream(logs_stream, handle, checkpoint, available_now)
-    return store.read("buyer_activity", schemas.BUYER_SUMMARY).orderBy(F.desc("total_spent_wei"), "buyer_address")
+def live_buyer_activity(spark: SparkSession, logs_stream: DataFrame, blocks: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
+    """Keep ``buyer_activity`` current while logs stream in."""
+    ingest_logs_stream(spark, logs_stream, blocks, store, checkpoint)
+    return V.buyer_activity(I.read_sales_sums(store))
 
 
 TOTALS_SCHEMA = I._schema(
@@ -275,8 +191,6 @@ def live_store_balance(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _committed(store, batch_id, "calls_progress"):
-            return
         existing = store.read("calls", schemas.CALLS)
         fresh = G.distinct_calls(batch).join(existing.select("transaction_hash"), "transaction_hash", "left_anti")
         fresh = fresh.persist()
@@ -284,7 +198,6 @@ def live_store_balance(
         if n:
             store.append("calls", fresh, sort_by=["block_number"])
         store.replace("store_totals", G.store_totals(store.read("calls", schemas.CALLS), products))
-        _record(store, spark, batch_id, batch.count(), n, 0, table="calls_progress")
         fresh.unpersist()
 
     run_stream(calls_stream, handle, checkpoint, available_now)
@@ -311,8 +224,6 @@ def lag_alerts_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _committed(store, batch_id, "samples_progress"):
-            return
         lag = M.present(batch).where(F.col("metric") == M.LAG_GAUGE)
         lag = M.distinct_samples(lag)
         existing = store.read("lag_samples", schemas.SAMPLES)
@@ -327,7 +238,6 @@ def lag_alerts_stream(
             current = store.read("lag_alerts", ALERTS_SCHEMA)
             kept = current.join(instances, "instance", "left_anti")
             store.replace("lag_alerts", kept.unionByName(alerts.select(*[f.name for f in ALERTS_SCHEMA.fields])))
-        _record(store, spark, batch_id, batch.count(), n, 0, table="samples_progress")
         fresh.unpersist()
 
     run_stream(samples_stream, handle, checkpoint, available_now)

@@ -61,7 +61,7 @@ def test_stream_with_restart_equals_batch(spark, data_root, scratch):
     pq.write_table(table.slice(0, 10), f"{src}/logs.parquet/part-10.parquet")
     live.ingest_logs_stream(spark, read_stream(spark, src, "logs", max_files_per_trigger=2), blocks, store, ckpt)
     assert _rows(I.read_purchases(store)) == _rows(reports.decode_purchases(spark, folder))
-    progress = store.read(I.PROGRESS, I.PROGRESS_SCHEMA).orderBy("batch_id").collect()
+    progress = I.read_progress(store).orderBy("batch_id").collect()
     assert [p.batch_id for p in progress] == list(range(len(progress)))
     assert progress[-1].rows_read == 10 and progress[-1].rows_stored == 0
 

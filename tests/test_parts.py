@@ -31,7 +31,7 @@ def merge(spark, scratch):
 
 
 def _files(store):
-    return {part: path for (name, part), path in store.parts._index().items() if name == I.PURCHASES}
+    return {part: path for part, (path,) in store.parts.snapshot().folders[I.PURCHASES].items()}
 
 
 def test_only_changed_parts_are_rewritten(merge):
