@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from threading import RLock
 
@@ -188,12 +189,16 @@ def merge_logs(
             return None
         classified = merge.keep(L.classify_store_logs(L.store_logs(logs), blocks))
         decodable = classified.where(F.col("reason").isNull())
-        purchases = L.purchases_from_decoded(decodable, indexed_at, with_ids=False, with_data=True).drop("id")
-        counts = {
-            "stored": merge.first_copies(PURCHASES, STORED_PURCHASES, merge.keep(purchases)),
-            "raw": merge.first_copies(RAW_LOGS, schemas.RAW_LOGS, merge.keep(L.raw_logs_from_headed(classified, indexed_at))),
-            "rejected": merge.rejected(classified.where(F.col("reason").isNotNull()), stream),
-        }
+        purchases = merge.keep(L.purchases_from_decoded(decodable, indexed_at, with_ids=False, with_data=True).drop("id"))
+        raw = merge.keep(L.raw_logs_from_headed(classified, indexed_at))
+        # The tables don't depend on each other, and a small merge waits more than it works.
+        with ThreadPoolExecutor() as tables:
+            found = {
+                "stored": tables.submit(merge.first_copies, PURCHASES, STORED_PURCHASES, purchases),
+                "raw": tables.submit(merge.first_copies, RAW_LOGS, schemas.RAW_LOGS, raw),
+                "rejected": tables.submit(merge.rejected, classified.where(F.col("reason").isNotNull()), stream),
+            }
+        counts = {name: future.result() for name, future in found.items()}
         merge.sums()
         if stream:
             merge.progress(stream, batch_id, logs.count(), counts)
