@@ -13,10 +13,10 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.constants import BLOCK_BUCKET, PURCHASE_TOPIC, STORE_ADDRESS
+from chainlens.constants import PURCHASE_TOPIC, STORE_ADDRESS
 from chainlens.functions import columns as C
 from chainlens.functions.keccak import checksum_udf
-from chainlens.operators.sequence import block_bucket, dense_ids
+from chainlens.operators.sequence import numbered
 from chainlens.schemas import WEI
 
 KEY = ["transaction_hash", "log_index"]
@@ -138,7 +138,7 @@ def decode_purchases(
     from_block: int | None = None,
     to_block: int | None = None,
     with_ids: bool = True,
-    id_start: int | Column = 0,
+    id_start: int = 0,
     checksums: bool = True,
 ) -> DataFrame:
     """The purchases table: one typed row per decodable store purchase event.
@@ -158,7 +158,7 @@ def purchases_from_decoded(
     ok: DataFrame,
     indexed_at: Column | None = None,
     with_ids: bool = True,
-    id_start: int | Column = 0,
+    id_start: int = 0,
     with_data: bool = False,
     checksums: bool = True,
 ) -> DataFrame:
@@ -182,16 +182,7 @@ def purchases_from_decoded(
         *(["data"] if with_data else []),
     )
     if with_ids:
-        # One row per key at its kept (earliest) block: a fixed-width hash
-        # aggregate that supplies the per-bucket counts for the ids.
-        earliest = ok.groupBy(*KEY).agg(F.min("block_number").alias("block_number"))
-        purchases = dense_ids(
-            purchases,
-            ["block_number", "log_index", "transaction_hash"],
-            block_bucket("block_number", BLOCK_BUCKET),
-            id_start,
-            counts_from=earliest,
-        )
+        purchases = numbered(purchases, ["block_number", "log_index", "transaction_hash"], id_start)
     else:
         purchases = purchases.withColumn("id", F.lit(None).cast("bigint"))
     return purchases.select(
@@ -220,7 +211,7 @@ def raw_logs(
     indexed_at: Column | None = None,
     from_block: int | None = None,
     to_block: int | None = None,
-    id_start: int | Column = 0,
+    id_start: int = 0,
 ) -> DataFrame:
     """The raw_logs table: each store purchase log kept once per key, with block time.
 
@@ -228,12 +219,7 @@ def raw_logs(
     fail only the data, topic or range checks are kept (and also quarantined).
     """
     shaped = raw_logs_from_headed(with_header(store_logs(logs, from_block, to_block), blocks), indexed_at)
-    with_id = dense_ids(
-        shaped,
-        ["block_number", "log_index", "transaction_hash"],
-        block_bucket("block_number", BLOCK_BUCKET),
-        id_start,
-    )
+    with_id = numbered(shaped, ["block_number", "log_index", "transaction_hash"], id_start)
     return with_id.select("id", *shaped.columns)
 
 

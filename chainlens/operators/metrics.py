@@ -2,10 +2,9 @@
 
 A series is (metric, job, instance, le). NaN values are staleness markers and
 count as absent. Rates follow the extrapolated, reset-aware counter rate used
-by the dashboard: each sample is expanded to the grid times whose window holds
-it (at most window/step + 1 of them), so every grid point aggregates only its
-own window's samples in one grouped pass, without per-series windows over the
-whole history.
+by the dashboard. They come from the first and last sample of each window and from
+running sums of the increases, within stretches of a day, so the work grows neither
+with the window's length nor with one series' history in a single task.
 """
 
 from __future__ import annotations
@@ -55,14 +54,12 @@ def default_grid(samples: DataFrame, step: float = SCRAPE_SECONDS) -> tuple[floa
     return math.floor(row["lo"] / 60.0) * 60.0, math.ceil(row["hi"] / 60.0) * 60.0, float(step)
 
 
-def _grid_points(ts: Column, lo_offset: float, hi_offset: float, grid: tuple[float, float, float]) -> Column:
-    """Grid indices k (t = start + k * step) with ts + lo_offset <= t <= ts + hi_offset."""
+def _grid_points(first: Column, last: Column, grid: tuple[float, float, float]) -> Column:
+    """Grid indices from first to last, as far as the grid goes."""
     start, end, step = grid
-    k_lo = F.greatest(F.ceil((ts + F.lit(lo_offset) - F.lit(start)) / F.lit(step)), F.lit(0))
-    k_hi = F.least(F.floor((ts + F.lit(hi_offset) - F.lit(start)) / F.lit(step)), F.lit(math.floor((end - start) / step)))
-    return F.when(k_lo <= k_hi, F.sequence(k_lo.cast("bigint"), k_hi.cast("bigint"))).otherwise(
-        F.array().cast("array<bigint>")
-    )
+    first = F.greatest(first, F.lit(0)).cast("bigint")
+    last = F.least(last, F.lit(math.floor((end - start) / step))).cast("bigint")
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
 
 
 def extrapolated_rate(
@@ -80,29 +77,43 @@ def extrapolated_rate(
     Returns ``keys``, ``t`` (timestamp_ntz) and ``rate``.
     """
     start, _, step = grid
-    s = series.select(*keys, "ts", "value").withColumn("x", epoch_seconds("ts"))
-    with_prev = with_previous(s, keys, ["ts"], day_bucket("ts"), ["x", "value"])
-    expanded = with_prev.select(
-        *keys,
-        "x",
-        "value",
-        "prev_x",
-        "prev_value",
-        F.explode(_grid_points(F.col("x"), 0.0, window_s, grid)).alias("k"),
-    ).withColumn("t", F.lit(start) + F.col("k") * F.lit(step))
-    in_window_prev = F.col("prev_x") >= (F.col("t") - F.lit(window_s))
-    reset_add = F.when(in_window_prev & (F.col("value") < F.col("prev_value")), F.col("prev_value")).otherwise(
-        F.lit(0.0)
+    # Samples are dealt out by stretches of time, those near a stretch's end to the next one too.
+    stretch = max(86_400.0, window_s)
+    x = F.col("x")
+    near = lambda at: F.floor(at / stretch).cast("bigint")
+    s = series.select(*keys, epoch_seconds("ts").alias("x"), "value")
+    s = s.withColumn("stretch", F.explode(F.array_distinct(F.array(near(x), near(x + window_s)))))
+    ordered = Window.partitionBy(*keys, "stretch").orderBy("x")
+    before = F.lag("value").over(ordered)
+    s = s.withColumns({
+        "place": F.row_number().over(ordered),
+        "prev_x": F.lag("x").over(ordered),
+        "next_x": F.lead("x").over(ordered),
+        "rise": F.when(F.col("value") < before, F.col("value")).otherwise(F.coalesce(F.col("value") - before, F.lit(0.0))),
+    }).withColumn("risen", F.sum("rise").over(ordered))
+    # A sample is the last in the windows that end before the next one, and the first in those that
+    # begin after the previous one: at most two rows for each grid time, however long the window.
+    index = lambda at: (at - start) / step
+    opens, closes = F.col("stretch") * stretch, (F.col("stretch") + 1) * stretch
+    from_here = F.ceil(index(F.greatest(x, opens)))
+    to_edge = F.least(F.floor(index(x + window_s)), F.ceil(index(closes)) - 1)
+    as_last = _grid_points(from_here, F.least(to_edge, F.coalesce(F.ceil(index(F.col("next_x"))) - 1, to_edge)), grid)
+    as_first = _grid_points(F.greatest(from_here, F.coalesce(F.floor(index(F.col("prev_x") + window_s)) + 1, from_here)), to_edge, grid)
+    sample = F.struct("x", "value", "place", "risen")
+    role = lambda points, is_last: F.transform(points, lambda k: F.struct(k.alias("k"), F.lit(is_last).alias("is_last")))
+    roles = s.select(*keys, "stretch", sample.alias("sample"), F.explode(F.concat(role(as_last, True), role(as_first, False))).alias("role"))
+    ends = roles.groupBy(*keys, "stretch", F.col("role.k").alias("k")).agg(
+        F.max(F.when(~F.col("role.is_last"), F.col("sample"))).alias("first"), F.max(F.when(F.col("role.is_last"), F.col("sample"))).alias("last")
     )
-    agg = expanded.groupBy(*keys, "t").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("x").alias("first_x"),
-        F.max("x").alias("last_x"),
-        F.min_by("value", "x").alias("first_v"),
-        F.max_by("value", "x").alias("last_v"),
-        F.sum(reset_add).alias("correction"),
+    agg = ends.select(
+        *keys,
+        (F.lit(start) + F.col("k") * F.lit(step)).alias("t"),
+        (F.col("last.place") - F.col("first.place") + 1).alias("n"),
+        F.col("first.x").alias("first_x"),
+        F.col("last.x").alias("last_x"),
+        F.col("first.value").alias("first_v"),
+        (F.col("last.risen") - F.col("first.risen")).alias("delta"),
     )
-    delta = F.col("last_v") - F.col("first_v") + F.col("correction")
     span = F.col("last_x") - F.col("first_x")
     gap = F.try_divide(span, F.col("n") - 1)
     head0 = F.col("first_x") - (F.col("t") - F.lit(window_s))
@@ -116,7 +127,6 @@ def extrapolated_rate(
     rate = F.try_divide(F.col("delta") * (span + head + tail), span * F.lit(window_s))
     return (
         agg.where((F.col("n") >= 2) & (F.col("last_x") > F.col("first_x")))
-        .withColumn("delta", delta)
         .select(*keys, to_ntz(F.col("t")).alias("t"), rate.alias("rate"))
     )
 

@@ -7,6 +7,7 @@ reports stay current without reading purchases again.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import hour_ntz, wei_to_eth
@@ -28,7 +29,7 @@ def sum_sales(purchases: DataFrame, part: Column) -> DataFrame:
     )
     # In a grouping id, the bits of the keys that a row is not grouped by are set.
     kind = F.when(F.col("_set") == 0b011, "hour").when(F.col("_set") == 0b101, "product").otherwise("buyer")
-    return sums.withColumn("kind", kind).select("part", *SALES_SUMS.fieldNames())
+    return sums.withColumns({"kind": kind, "stored_in": F.col("part")}).select("part", *SALES_SUMS.fieldNames())
 
 
 def _added(sums: DataFrame, kind: str, key: Column) -> DataFrame:
@@ -87,3 +88,18 @@ def buyer_activity(sums: DataFrame) -> DataFrame:
         "first_purchase",
         "last_purchase",
     ).orderBy(F.desc("total_spent_wei"), "buyer_address")
+
+
+def parts_with_latest(sums: DataFrame, products: DataFrame, count: int) -> list[int]:
+    """The parts that can hold the latest ``count`` purchases of catalog products, late ones included.
+
+    Going through the parts from the newest purchase back, enough of them hold ``count``. The oldest
+    purchase in these is a bound: parts whose newest one is older cannot matter.
+    """
+    sold = sums.where(F.col("kind") == "product").join(products.select("product_id"), "product_id", "left_semi")
+    # One row for each part.
+    parts = sold.groupBy("stored_in").agg(F.sum("purchases").alias("held"), F.min("first_purchase").alias("oldest"), F.max("last_purchase").alias("newest"))
+    before = W.orderBy(F.desc("newest"), "stored_in").rowsBetween(W.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0)))
+    bound = F.min(F.when(F.col("before") < count, F.col("oldest"))).over(W.partitionBy(F.lit(0)))
+    return [row.stored_in for row in parts.withColumn("bound", bound).where("newest >= bound").select("stored_in").collect()]

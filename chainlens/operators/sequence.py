@@ -30,42 +30,6 @@ def _join_bucket_table(df: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     return df.join(renamed, on=same, how="left").drop(*[f"_on_{name}" for name in on])
 
 
-def dense_ids(
-    df: DataFrame,
-    order: Sequence,
-    bucket: Column,
-    start: int | Column = 0,
-    out: str = "id",
-    counts_from: DataFrame | None = None,
-) -> DataFrame:
-    """Number rows start+1, start+2, ... densely in ``order`` (which must be unique).
-
-    ``bucket`` must be non-decreasing in ``order`` (e.g. block_number div width).
-    ``counts_from``, when given, is a cheaper DataFrame with one row per row of
-    ``df`` and the columns ``bucket`` reads; the per-bucket counts come from it
-    instead of a second evaluation of ``df``.
-    """
-    b = df.withColumn(_B, bucket)
-    w = Window.partitionBy(_B).orderBy(*_cols(order))
-    local = b.withColumn("_rn", F.row_number().over(w))
-    if counts_from is not None:
-        counts = counts_from.groupBy(bucket.alias(_B)).agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        counts = local.groupBy(_B).agg(F.max("_rn").alias("_n"))
-    offsets = counts.select(
-        _B,
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    res = _join_bucket_table(local, offsets, [])
-    return res.withColumn(out, (start_col + F.col("_off") + F.col("_rn")).cast("bigint")).drop(
-        _B, "_rn", "_off"
-    )
-
-
 def numbered(df: DataFrame, order: Sequence, start: int = 0, out: str = "id") -> DataFrame:
     """Number rows start+1, start+2, ... densely in ``order``, evaluating ``df`` once.
 

@@ -589,17 +589,12 @@ def store_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
-    """SQL session over the input tables and the decoded purchases (default: ten latest)."""
+    """Store the log archive, and run SQL over the stored tables (default: the ten latest purchases)."""
+    from chainlens.plans import ingest as I
     from chainlens.plans import sql as Q
 
     spark = spark.newSession()
     configure(spark)
-    tables = {
-        "logs": T.read_logs(spark, folder),
-        "blocks": T.read_blocks(spark, folder),
-        "products": T.read_products(spark, folder),
-        "calls": T.read_calls(spark, folder),
-        "purchases": _purchases(spark, folder, with_ids=True),
-        "raw_logs": L.raw_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder)),
-    }
-    return Q.run_sql(spark, tables, query)
+    store = _store(spark, "sql")
+    I.merge_logs(T.read_logs(spark, folder), T.read_blocks(spark, folder), store)
+    return Q.query_store(store, T.read_products(spark, folder), query)

@@ -120,6 +120,7 @@ BUYER_SUMMARY = _struct(
 
 #: Sums of a part's purchases: a row for each hour, product and buyer. ``kind`` says which; the other two are null.
 SALES_SUMS = _struct(
+    ("stored_in", LongType()),
     ("kind", StringType()),
     ("hour", TimestampNTZType()),
     ("product_id", IntegerType()),
