@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_daily_buyers(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per UTC day (relative std. error ``rsd``)."""
+def approx_daily_buyers(purchases: DataFrame, size_bits: int = 14) -> DataFrame:
+    """Estimate of distinct buyers per UTC day from sketches of 2**size_bits registers (standard error 0.8 %).
+
+    A sketch keeps its first buyers one by one, so quiet days are counted exactly.
+    """
     return purchases.groupBy(F.to_date("event_timestamp").alias("sale_date")).agg(
-        F.approx_count_distinct(F.lower("buyer_address"), rsd).cast("bigint").alias("approx_buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.lower("buyer_address"), F.lit(size_bits))).cast("bigint").alias("approx_buyers")
     ).orderBy("sale_date")
 
 
