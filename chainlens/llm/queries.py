@@ -43,7 +43,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL."""
-    return filter_urls(_table(spark, folder, "pages"), URL_RULES)
+    return filter_urls(_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     mix = mix_sources(_table(spark, folder, "documents"), weights=(5, 2, 1), most_copies=3)
-    return mix.select("doc_id", "source", "size", "source_size", "target", "taken")
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
