@@ -43,7 +43,7 @@ REJECTED = "rejected_logs"
 PROGRESS = "ingest_progress"
 SALES_SUMS = "sales_sums"
 #: Streams of one application take turns at a store; only one application may write to it at a time.
-_turns: defaultdict[str, RLock] = defaultdict(RLock)
+turns: defaultdict[str, RLock] = defaultdict(RLock)
 
 
 def _schema(*fields) -> StructType:
@@ -183,7 +183,7 @@ def merge_logs(
     stored already changes nothing and gives None.
     """
     indexed_at = L.run_time(run_at)
-    with _turns[store.root], ExitStack() as held:
+    with turns[store.root], ExitStack() as held:
         merge = _Merge(store, held)
         if stream and merge.before.numbers.get(_read_by(stream), -1) >= batch_id:
             return None
@@ -345,7 +345,7 @@ def rebuild_purchases_from_raw(
     spark: SparkSession, store: TableStore, run_at: _dt.datetime | None = None
 ) -> DataFrame:
     """Re-derive purchases from stored raw_logs and replace the whole table, its keys and sums at once."""
-    with _turns[store.root], ExitStack() as held:
+    with turns[store.root], ExitStack() as held:
         merge = _Merge(store, held)
         decoded = L.decode_raw_logs(merge.before.read(RAW_LOGS, schemas.RAW_LOGS))
         purchases = merge.keep(L.purchases_from_decoded(decoded, L.run_time(run_at), with_data=True))

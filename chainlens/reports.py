@@ -588,6 +588,23 @@ def store_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return Acc.store_accounting(store, calls, products)
 
 
+def maintain_ledger(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Merge the calls into a stored ledger, newest blocks first and the newest twice; one row per day of blocks.
+
+    All batches but the first arrive late, so each changes balances up to the owner's next withdrawal.
+    """
+    from chainlens.plans import accounting as Acc
+
+    calls, products = _calls(spark, folder)
+    store = _store(spark, "ledger", part_blocks=43_200)
+    first, last = calls.agg(F.min("block_number"), F.max("block_number")).first()
+    if first is not None:
+        age = F.floor((F.lit(last) - F.col("block_number")) * batches / (last - first + 1))
+        for number in [*range(batches), 0]:
+            Acc.merge_calls(store, calls.where(age == number), products)
+    return Acc.ledger_parts(store)
+
+
 def run_sql(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
     """Store the log archive, and run SQL over the stored tables (default: the ten latest purchases)."""
     from chainlens.plans import ingest as I

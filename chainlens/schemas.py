@@ -141,6 +141,32 @@ EVENT_KEYS = _struct(
     ("id", LongType()),
 )
 
+#: The balance ledger, with what accepted orders paid and what the store took of it.
+STORED_LEDGER = _struct(
+    ("transaction_hash", StringType()),
+    ("block_number", LongType()),
+    ("tx_index", IntegerType()),
+    ("method", StringType()),
+    ("outcome", StringType()),
+    ("withdrawn_wei", WEI),
+    ("balance_after_wei", WEI),
+    ("paid_wei", WEI),
+    ("taken_wei", WEI),
+)
+
+#: One row for each part of the ledger.
+LEDGER_PARTS = _struct(
+    ("ledger_part", LongType()),
+    ("calls", LongType()),
+    ("orders", LongType()),
+    ("opening_wei", WEI),
+    ("gross_wei", WEI),
+    ("added_wei", WEI),
+    ("withdrawn_wei", WEI),
+    ("closing_wei", WEI),
+    ("first_withdrawal", _struct(("block_number", LongType()), ("tx_index", IntegerType()), ("transaction_hash", StringType()))),
+)
+
 INGEST_PROGRESS = _struct(
     ("stream", StringType()),
     ("batch_id", LongType()),
@@ -150,6 +176,20 @@ INGEST_PROGRESS = _struct(
     ("committed_at", TimestampNTZType()),
 )
 
+#: A node's recorded answers: the request's method and parameters, and the answer as received.
+NODE_RESPONSES = _struct(
+    ("response_id", LongType()),
+    ("method", StringType()),
+    ("params", StringType()),
+    ("body", StringType()),
+)
+
+#: Logs found in a node's answers, named by answer and place in it.
+NODE_LOGS = StructType([*LOGS.fields, *_struct(("response_id", LongType()), ("place", IntegerType())).fields])
+
+#: Block headers found in a node's answers.
+NODE_HEADERS = StructType([*BLOCKS.fields, StructField("response_id", LongType(), True)])
+
 INPUT_SCHEMAS = {
     "logs": LOGS,
     "blocks": BLOCKS,
@@ -157,4 +197,5 @@ INPUT_SCHEMAS = {
     "calls": CALLS,
     "polls": POLLS,
     "samples": SAMPLES,
+    "node_responses": NODE_RESPONSES,
 }

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from chainlens import schemas
-from chainlens.operators import ledger as G
 from chainlens.operators import logs as L
 from chainlens.operators import metrics as M
 from chainlens.operators import polls as P
 from chainlens.operators import sales_sums as V
+from chainlens.plans import accounting as A
 from chainlens.plans import ingest as I
 from chainlens.plans.refresh import control_totals
 from chainlens.plans.store import TableStore
@@ -172,36 +172,17 @@ def live_buyer_activity(spark: SparkSession, logs_stream: DataFrame, blocks: Dat
     return V.buyer_activity(I.read_sales_sums(store))
 
 
-TOTALS_SCHEMA = I._schema(
-    ("total_purchases", LongType()),
-    ("total_revenue_wei", schemas.WEI),
-    ("balance_wei", schemas.WEI),
-)
-
-
 def live_store_balance(
     spark: SparkSession, calls_stream: DataFrame, products: DataFrame, store: TableStore, checkpoint: str,
     available_now: bool = True,
 ):
     """Keep the contract's counters and balance current while calls stream in.
 
-    Calls are merged by transaction hash. The totals are derived from all stored
-    calls, so a batch that is repeated after a failure adds nothing twice and
-    loses nothing.
+    Calls are merged into the stored ledger by transaction hash, so a batch that is repeated
+    after a failure adds nothing twice and loses nothing.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        existing = store.read("calls", schemas.CALLS)
-        fresh = G.distinct_calls(batch).join(existing.select("transaction_hash"), "transaction_hash", "left_anti")
-        fresh = fresh.persist()
-        n = fresh.count()
-        if n:
-            store.append("calls", fresh, sort_by=["block_number"])
-        store.replace("store_totals", G.store_totals(store.read("calls", schemas.CALLS), products))
-        fresh.unpersist()
-
-    run_stream(calls_stream, handle, checkpoint, available_now)
-    return store.read("store_totals", TOTALS_SCHEMA)
+    run_stream(calls_stream, lambda batch, _: A.merge_calls(store, batch, products), checkpoint, available_now)
+    return A.read_totals(store)
 
 
 ALERTS_SCHEMA = I._schema(
