@@ -47,6 +47,14 @@ def filter_logs(spark: SparkSession, folder: str) -> DataFrame:
     return L.filter_logs(T.read_logs(spark, folder))
 
 
+def fetch_log_range(spark: SparkSession, folder: str, from_block: int | None = None, to_block: int | None = None) -> DataFrame:
+    """The store's purchase logs of a block range, from a node's recorded answers."""
+    from chainlens.sources import node_responses as R
+
+    configure(spark)
+    return R.fetch_log_range(T.read_node_responses(spark, folder), from_block=from_block, to_block=to_block)
+
+
 def block_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     return L.block_timestamps(T.read_logs(spark, folder), T.read_blocks(spark, folder))
@@ -357,6 +365,17 @@ def ingest_logs_stream(spark: SparkSession, folder: str) -> DataFrame:
     return I.read_purchases(store)
 
 
+def ingest_node_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream a node's recorded answers into the store; returns the stored purchases."""
+    from chainlens.plans import ingest as I
+    from chainlens.sources.streams import read_stream
+    from chainlens.streaming import live
+
+    store, checkpoint = _stream_setup(spark, "node-responses")
+    live.ingest_node_responses(spark, read_stream(spark, folder, "node_responses"), store, checkpoint)
+    return I.read_purchases(store)
+
+
 def ingest_poll_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log archive into the store, and report the indexer's counters from the recorded passes."""
     from chainlens.sources.streams import read_stream

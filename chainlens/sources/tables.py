@@ -18,7 +18,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read input table ``name`` (logs, blocks, products, calls, polls, samples)."""
+    """Read input table ``name`` (logs, blocks, products, calls, polls, samples, node_responses)."""
     return spark.read.schema(schemas.INPUT_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
@@ -46,30 +46,8 @@ def read_samples(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "samples")
 
 
-def read_rpc_logs(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    """Read archived ``eth_getLogs`` results (one JSON object per log).
-
-    Numbers arrive as ``0x`` hex quantities under the RPC names ``blockNumber``,
-    ``transactionHash`` and ``logIndex``; they are converted to the ``logs``
-    layout. Hex quantities fit in 64 bits, so ``conv`` is exact here.
-    """
-    reader = spark.read.schema(
-        "blockNumber string, transactionHash string, logIndex string, "
-        "address string, topics array<string>, data string"
-    )
-    raw = reader.format(fmt).load(path)
-
-    def hex_quantity(c):
-        return F.conv(F.regexp_replace(F.col(c), "^0[xX]", ""), 16, 10)
-
-    return raw.select(
-        hex_quantity("blockNumber").cast("bigint").alias("block_number"),
-        F.col("transactionHash").alias("transaction_hash"),
-        hex_quantity("logIndex").cast("int").alias("log_index"),
-        "address",
-        "topics",
-        "data",
-    )
+def read_node_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "node_responses")
 
 
 def relabel_samples(samples: DataFrame, names: dict[str, str] | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from chainlens.operators import polls as P
 from chainlens.operators import sales_sums as V
 from chainlens.plans import accounting as A
 from chainlens.plans import ingest as I
+from chainlens.plans.node_ingest import merge_responses
 from chainlens.plans.refresh import control_totals
 from chainlens.plans.store import TableStore
 
@@ -65,6 +66,13 @@ def ingest_logs_stream(
     return run_stream(logs_stream, handle, checkpoint, available_now)
 
 
+def ingest_node_responses(
+    spark: SparkSession, responses_stream: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True
+):
+    """Continuous ingestion of a node's recorded answers, with logs and headers in any order."""
+    return run_stream(responses_stream, lambda batch, _: merge_responses(batch, store), checkpoint, available_now)
+
+
 POLL_RECORDS = "poll_records"
 STORED_POLLS = StructType([*schemas.POLLS.fields, StructField("stream", StringType(), True), StructField("batch_id", LongType(), True)])
 
