@@ -225,6 +225,42 @@ def lag_alerts(samples: DataFrame) -> DataFrame:
     ).select("instance", "ts", "value", "status", "prev_status")
 
 
+def service_levels(samples: DataFrame, longest_s: float = 300.0) -> DataFrame:
+    """Seconds that each instance was green, yellow, red or silent on each UTC day, from its first to its last lag sample.
+
+    A sample's colour holds until the instance's next sample, but at most ``longest_s``. All other time
+    is silent, also what follows a NaN marker. Time is counted in whole microseconds.
+    """
+    day_us = 86_400_000_000
+    us = F.unix_micros(F.col("ts").cast("timestamp"))
+    lag = samples.where((F.col("metric") == LAG_GAUGE) & F.col("ts").isNotNull()).groupBy("instance", us.alias("us")).agg(
+        F.max(F.when(~F.isnan("value"), F.col("value"))).alias("value")
+    )
+    day = lambda at: F.floor(at / F.lit(day_us)).cast("bigint")
+    back = lag.withColumn("back", -F.col("us"))
+    paired = with_previous(back, ["instance"], ["back"], -day(F.col("us")), ["us"], prefix="next_")
+    until = F.least(F.coalesce("next_us", "us"), F.col("us") + int(longest_s * 1_000_000))
+    spells = paired.where(F.col("value").isNotNull()).select(
+        "instance", lag_colour(F.col("value")).alias("colour"), "us", until.alias("until"), F.explode(F.sequence(day(F.col("us")), day(until))).alias("day")
+    )
+    opens, closes = F.col("day") * day_us, (F.col("day") + 1) * day_us
+    inside = F.least("until", closes) - F.greatest("us", opens)
+    colours = ("green", "yellow", "red")
+    coloured = spells.groupBy("instance", "day").agg(*[F.sum(F.when(F.col("colour") == name, inside)).alias(name) for name in colours])
+
+    spans = lag.groupBy("instance").agg(F.min("us").alias("first"), F.max("us").alias("last"))
+    days = spans.withColumn("day", F.explode(F.sequence(day(F.col("first")), day(F.col("last")))))
+    days = days.withColumn("span", F.least("last", closes) - F.greatest("first", opens))
+    days = days.join(coloured, ["instance", "day"], "left").fillna(0, colours)
+    seconds = lambda amount, name: (amount / F.lit(1_000_000.0)).alias(f"{name}_seconds")
+    return days.select(
+        "instance",
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("day"),
+        *[seconds(F.col(name), name) for name in colours],
+        seconds(F.col("span") - F.col("green") - F.col("yellow") - F.col("red"), "silent"),
+    )
+
+
 def block_progress(
     samples: DataFrame, grid: tuple[float, float, float] | None = None, lookback_s: float = 300.0
 ) -> DataFrame:

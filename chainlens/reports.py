@@ -117,6 +117,13 @@ def product_hour_mix(spark: SparkSession, folder: str) -> DataFrame:
     return S.product_hour_mix(_purchases(spark, folder))
 
 
+def sales_by_deployment(spark: SparkSession, folder: str) -> DataFrame:
+    from chainlens.operators.deployments import sales_by_deployment as by_deployment
+
+    configure(spark)
+    return by_deployment(T.read_logs(spark, folder), T.read_blocks(spark, folder))
+
+
 def overpaid_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return S.overpaid_purchases(_purchases(spark, folder), T.read_products(spark, folder))
 
@@ -260,6 +267,10 @@ def lag_status(spark: SparkSession, folder: str) -> DataFrame:
     return M.lag_status(_samples(spark, folder))
 
 
+def service_level_report(spark: SparkSession, folder: str) -> DataFrame:
+    return M.service_levels(_samples(spark, folder))
+
+
 def block_progress(spark: SparkSession, folder: str) -> DataFrame:
     return M.block_progress(_samples(spark, folder))
 
@@ -624,6 +635,24 @@ def maintain_ledger(spark: SparkSession, folder: str, batches: int = 3) -> DataF
     return Acc.ledger_parts(store)
 
 
+def close_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Close all months of the archive in a fresh store."""
+    from chainlens.plans import closing
+
+    calls, products = _calls(spark, folder)
+    purchases = _purchases(spark, folder, checksums=False)
+    headers = L.block_headers(T.read_blocks(spark, folder))
+    return closing.close_months(_store(spark, "closing"), closing.monthly_sales(calls, products, purchases, headers))
+
+
+def repair_reorgs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the purchases that stayed on the chain; returns each event that differs from ``decode_purchases``."""
+    from chainlens.plans import closing
+
+    configure(spark)
+    return closing.repair_reorgs(_store(spark, "repair"), T.read_logs(spark, folder), T.read_blocks(spark, folder))
+
+
 def run_sql(spark: SparkSession, folder: str, query: str | None = None) -> DataFrame:
     """Store the log archive, and run SQL over the stored tables (default: the ten latest purchases)."""
     from chainlens.plans import ingest as I

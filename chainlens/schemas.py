@@ -6,6 +6,7 @@ fails at the scan instead of producing silently different types.
 
 from pyspark.sql.types import (
     ArrayType,
+    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -167,6 +168,18 @@ LEDGER_PARTS = _struct(
     ("first_withdrawal", _struct(("block_number", LongType()), ("tx_index", IntegerType()), ("transaction_hash", StringType()))),
 )
 
+CLOSED_MONTHS = _struct(
+    ("month", DateType()),
+    ("product_id", LongType()),
+    ("sales", LongType()),
+    ("items", LongType()),
+    ("gross_wei", WEI),
+    ("refund_wei", WEI),
+    ("net_wei", WEI),
+    ("calls_only", LongType()),
+    ("logs_only", LongType()),
+)
+
 INGEST_PROGRESS = _struct(
     ("stream", StringType()),
     ("batch_id", LongType()),
