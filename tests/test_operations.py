@@ -202,3 +202,21 @@ def test_panel_range_ends_at_the_latest_panel_sample(spark):
     ]
     got = metrics.latest_panel_values(spark.createDataFrame(rows, schemas.SAMPLES)).collect()
     assert [(row.metric, row.value) for row in got] == [("indexer_chain_head", 2.0)]
+
+
+def test_buyer_segments_read_the_purchases_once(spark):
+    from chainlens.operators.insights import buyer_segments
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def buyer(number):
+        read.add(1)
+        return f"buyer {number % 20}"
+
+    purchases = spark.range(200).select(
+        buyer("id").alias("buyer_address"), (F.col("id") % 5 + 1).cast("int").alias("product_id"), (F.col("id") * 10**15).cast("decimal(38,0)").alias("price_wei"),
+        (F.col("id") % 3 + 1).cast("int").alias("quantity"), F.lit("2025-01-01").cast("timestamp_ntz").alias("event_timestamp"),
+    )
+    assert buyer_segments(purchases).count() == 20
+    assert read.value == 200
