@@ -27,6 +27,7 @@ def merge(spark, scratch):
         counts = I.merge_logs(spark.createDataFrame(list(logs), schemas.LOGS), blocks, store)
         return store, counts
 
+    run.root, run.blocks = scratch, blocks
     return run
 
 
@@ -44,6 +45,49 @@ def test_only_changed_parts_are_rewritten(merge):
     assert _files(store) == after
 
 
+def test_large_parts_keep_their_files_when_rows_are_added(merge, monkeypatch):
+    monkeypatch.setattr(I, "FULL_PART", 2)
+    store, _ = merge(_log(10, 1), _log(20, 2), _log(250, 3))
+    before = _files(store)
+    merge(_log(15, 4), _log(260, 5))
+    folders = store.parts.snapshot().folders[I.PURCHASES]
+    assert folders[0][0] == before[0] and len(folders[0]) == 2
+    assert len(folders[2]) == 1 and folders[2][0] != before[2]
+    # An earlier copy of a stored sale takes its place, so its part is written anew.
+    merge(_log(5, 2))
+    assert len(store.parts.snapshot().folders[I.PURCHASES][0]) == 1
+    rows = I.read_purchases(store).collect()
+    assert sorted((r.block_number, int(r.transaction_hash, 16), r.id) for r in rows) == [(5, 2, 2), (10, 1, 1), (15, 4, 4), (250, 3, 3), (260, 5, 5)]
+    assert I.read_sales_sums(store).where("kind = 'hour'").agg(F.sum("purchases")).first()[0] == 5
+
+
+def test_rebuilding_does_not_group_the_raw_logs_again(spark, merge, monkeypatch):
+    store, _ = merge(_log(10, 1), _log(250, 2), _log(20, 3))
+    monkeypatch.setattr(I.L, "_first_copy", lambda *_: 1 / 0)
+    rebuilt = I.rebuild_purchases_from_raw(spark, store).collect()
+    assert sorted((r.id, r.block_number) for r in rebuilt) == [(1, 10), (2, 20), (3, 250)]
+
+
+def test_rows_of_one_input_file_are_kept_in_many_tasks(spark, merge, monkeypatch):
+    sizes, keep = [], I._Merge.keep
+
+    def spy(self, rows):
+        kept = keep(self, rows)
+        if "sale" in rows.columns or "reason" in rows.columns:
+            sizes.append(kept.groupBy(F.spark_partition_id()).count().count())
+        return kept
+
+    monkeypatch.setattr(I._Merge, "keep", spy)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = TableStore(spark, f"{merge.root}/one-file", part_blocks=100)
+        spark.createDataFrame([_log(i, i) for i in range(100)], schemas.LOGS).coalesce(1).write.parquet(f"{merge.root}/logs")
+        I.merge_logs(spark.read.schema(schemas.LOGS).parquet(f"{merge.root}/logs"), merge.blocks, store)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert min(sizes) > 1
+
+
 def test_earlier_copy_replaces_one_in_a_distant_part(merge):
     store, _ = merge(_log(910, 1), _log(911, 2))
     _, counts = merge(_log(10, 1), _log(950, 2))
