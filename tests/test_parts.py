@@ -131,3 +131,24 @@ def test_batches_end_in_the_same_tables_as_one_run(spark, data_root):
     assert totals[0] == reports.stored_raw_logs(spark, folder).count()
     assert totals[1] == reports.decode_purchases(spark, folder).count()
     assert totals[2] == totals[3]
+
+
+def test_tasks_of_a_merge_grow_in_number_and_not_in_size(spark, merge, monkeypatch):
+    monkeypatch.setattr(I, "TASK_ROWS", 20, raising=False)
+    largest, keep = [], I._Merge.keep
+
+    def spy(self, rows):
+        kept = keep(self, rows)
+        if "sale" in rows.columns or "contract_address" in rows.columns:
+            sizes = [row["count"] for row in kept.groupBy(F.spark_partition_id()).count().collect()]
+            largest.append(max(sizes, default=0))
+        return kept
+
+    monkeypatch.setattr(I._Merge, "keep", spy)
+    for first in (0, 500):
+        store, counts = merge(*[_log(i, i) for i in range(first, first + 500)])
+        assert counts["stored"] == counts["raw"] == 500
+    # By default, 8 tasks would get over 60 rows each.
+    assert len(largest) == 4 and max(largest) < 45
+    rows = I.read_purchases(store).orderBy("block_number").select("id", "block_number").collect()
+    assert [tuple(row) for row in rows] == [(i + 1, i) for i in range(1000)]
