@@ -113,6 +113,16 @@ def test_decode_plan_has_no_row_udf_in_the_decode_stage(spark, data_root):
     assert "PushedFilters" in plan or "FileScan" in plan
 
 
+def test_each_word_of_a_log_is_converted_once(spark, data_root):
+    from chainlens.operators import logs as L
+    from chainlens.sources import tables as T
+
+    folder = f"{data_root}/sf0.001"
+    classified = L.classify_store_logs(L.store_logs(T.read_logs(spark, folder)), T.read_blocks(spark, folder))
+    # The product id, two halves of the amount, the quantity and the time.
+    assert classified._jdf.queryExecution().optimizedPlan().toString().count("conv(") == 5
+
+
 def test_filter_logs_range_and_case(spark, data_root):
     from chainlens.operators import logs as L
     from chainlens.sources import tables as T
